@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, functions as F
 from .. import presets
 from ..functions import cells as C
 from ..sources import landing
-from ..spec import LoadSpec
+from ..spec import DECIMAL, LONG, TIMESTAMP, LoadSpec
 
 _ROW_FILLED = F.exists("cells", C.is_filled)
 
@@ -118,30 +118,65 @@ def normalize_nulls(df: DataFrame, columns: Sequence[str],
     return df.withColumns({c: C.null_missing(F.col(c), tokens) for c in columns})
 
 
-def _first_failing_column(specs: Sequence[LoadSpec]) -> Column:
-    """Per cleaned row, the first column whose non-null cell fails its type."""
-    expr = None
+def _layout_map(specs: Sequence[LoadSpec], values) -> Column:
+    """A literal map from layout label to a per-column array of strings."""
+    entries = []
     for spec in specs:
-        checks = [
-            F.when(C.cast_fails(col.kind, F.col("cells")[i]), F.lit(col.name))
-            for i, col in enumerate(spec.columns)
-            if col.kind not in ("string", "coerced_timestamp")
-        ]
-        branch = F.coalesce(*checks) if checks else F.lit(None).cast("string")
-        cond = F.col("label") == F.lit(spec.label)
-        expr = F.when(cond, branch) if expr is None else expr.when(cond, branch)
-    return expr
+        entries += [F.lit(spec.label), F.array(*[F.lit(v) for v in values(spec)])]
+    return F.create_map(*entries)
+
+
+def _cell_fails(cell: Column, kind: Column) -> Column:
+    return (
+        F.when(kind == F.lit(LONG), C.cast_fails(LONG, cell))
+        .when(kind == F.lit(DECIMAL), C.cast_fails(DECIMAL, cell))
+        .when(kind == F.lit(TIMESTAMP), C.cast_fails(TIMESTAMP, cell))
+        .otherwise(F.lit(False))
+    )
+
+
+def _first_failing_column(specs: Sequence[LoadSpec]) -> Column:
+    """Per cleaned row, the first column whose non-null cell fails its type.
+
+    The declared kinds come from a per-layout literal array, so one compact
+    lambda checks every layout's cells instead of one branch per column.
+    """
+    kinds = _layout_map(specs, lambda s: [c.kind for c in s.columns])[F.col("label")]
+    names = _layout_map(specs, lambda s: s.names)[F.col("label")]
+    fails = F.transform(F.col("cells"), lambda c, i: _cell_fails(c, F.get(kinds, i)))
+    pos = F.array_position(fails, True)
+    return F.when(pos > 0, F.get(names, (pos - 1).cast("int")))
+
+
+def file_facts(grid: DataFrame, landed: DataFrame,
+               specs: Sequence[LoadSpec] = presets.ALL_SPECS) -> DataFrame:
+    """One row per listed report file that has sheet rows: its layout and shape.
+
+    Columns: source_file, name, label, header_rows, footer_rows, width,
+    folder, modified, rows, non_empty, last_row, max_cells. Small (one row
+    per file), so it is computed once per run and joined back to the rows.
+    """
+    files = landing.report_files(landed, specs).select(
+        F.col("path").alias("source_file"), "name", "label", "header_rows", "footer_rows",
+        "width", "folder", "modified",
+    )
+    return files.join(sheet_profile(grid), "source_file")
 
 
 def cleaned_rows(grid: DataFrame, landed: DataFrame,
-                 specs: Sequence[LoadSpec] = presets.ALL_SPECS) -> DataFrame:
+                 specs: Sequence[LoadSpec] = presets.ALL_SPECS,
+                 facts: DataFrame | None = None) -> DataFrame:
     """Cleaned positional rows of every listed report file, valid or not.
 
     Columns: source_file, row_no, name, label, cells (exactly K elements),
     bad_column (first column failing its declared type, else null).
     """
-    prof = sheet_profile(grid).select("source_file", "last_row")
-    rows = _with_layout(grid, landed, specs).join(prof, "source_file")
+    if facts is None:
+        facts = file_facts(grid, landed, specs)
+    rows = grid.join(
+        facts.select("source_file", "name", "label", "header_rows", "footer_rows", "width", "last_row"),
+        "source_file",
+    )
     rows = rows.filter(
         (F.col("row_no") > F.col("header_rows"))
         & (F.col("row_no") <= F.col("last_row") - F.col("footer_rows"))
@@ -165,7 +200,8 @@ def cleaned_rows(grid: DataFrame, landed: DataFrame,
 
 def validate_report_files(grid: DataFrame, landed: DataFrame,
                           specs: Sequence[LoadSpec] = presets.ALL_SPECS,
-                          cleaned: DataFrame | None = None) -> DataFrame:
+                          cleaned: DataFrame | None = None,
+                          facts: DataFrame | None = None) -> DataFrame:
     """Mark each listed report file valid or rejected, with the reason.
 
     Reasons, in order: ``empty`` (no non-empty cell), ``too_narrow`` (widest
@@ -173,18 +209,16 @@ def validate_report_files(grid: DataFrame, landed: DataFrame,
     cell fails its declared type; ``bad_column`` names the first). ``rows``
     counts the cleaned rows of a valid file.
     """
+    if facts is None:
+        facts = file_facts(grid, landed, specs)
     if cleaned is None:
-        cleaned = cleaned_rows(grid, landed, specs)
-    files = landing.report_files(landed, specs).select(
-        "path", "name", "label", "folder", "modified", "width"
-    )
-    prof = sheet_profile(grid).withColumnRenamed("source_file", "path")
-    per_file = cleaned.groupBy(F.col("source_file").alias("path")).agg(
+        cleaned = cleaned_rows(grid, landed, specs, facts)
+    per_file = cleaned.groupBy("source_file").agg(
         F.count(F.lit(1)).alias("clean_rows"),
         F.count_if(F.col("bad_column").isNotNull()).alias("bad_rows"),
         F.min_by("bad_column", F.when(F.col("bad_column").isNotNull(), F.col("row_no"))).alias("bad_column"),
     )
-    out = files.join(prof, "path").join(per_file, "path", "left")
+    out = facts.join(per_file, "source_file", "left")
     reason = (
         F.when(F.col("non_empty") == 0, F.lit("empty"))
         .when(F.col("max_cells") < F.col("width"), F.lit("too_narrow"))
@@ -193,7 +227,7 @@ def validate_report_files(grid: DataFrame, landed: DataFrame,
     return (
         out.withColumn("reason", reason)
         .select(
-            "path", "name",
+            F.col("source_file").alias("path"), "name",
             F.when(F.col("reason").isNull(), F.lit("valid")).otherwise(F.lit("rejected")).alias("status"),
             "reason",
             F.when(F.col("reason").isNull(), F.coalesce(F.col("clean_rows"), F.lit(0)))
@@ -216,10 +250,11 @@ def clean_report_grid(grid: DataFrame, landed: DataFrame,
                       cleaned: DataFrame | None = None,
                       validation: DataFrame | None = None) -> DataFrame:
     """Clean rows of the selected, valid files: source_file, row_no, name, cells."""
-    if cleaned is None:
-        cleaned = cleaned_rows(grid, landed, specs)
-    if validation is None:
-        validation = validate_report_files(grid, landed, specs, cleaned)
+    if cleaned is None or validation is None:
+        facts = file_facts(grid, landed, specs)
+        cleaned = cleaned if cleaned is not None else cleaned_rows(grid, landed, specs, facts)
+        validation = validation if validation is not None else \
+            validate_report_files(grid, landed, specs, cleaned, facts)
     accepted = (
         selected_files(landed, validation, specs)
         .filter(F.col("status") == "valid")

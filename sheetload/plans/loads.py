@@ -14,6 +14,7 @@ from dataclasses import dataclass, field
 from datetime import datetime, timezone
 from functools import cached_property
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from .. import presets
@@ -54,6 +55,7 @@ class LoadInputs:
     stored: Callable[[str], DataFrame]
     specs: Sequence[LoadSpec] = presets.ALL_SPECS
     materialize: bool = False
+    persist: bool = True
     recipes: dict = field(default_factory=dict)
 
     @classmethod
@@ -66,19 +68,35 @@ class LoadInputs:
             **kw,
         )
 
+    @cached_property
+    def facts(self) -> DataFrame:
+        """Layout and shape of every listed report file (one row per file)."""
+        return self._keep(G.file_facts(self.grid, self.landed, self.specs))
+
     @cached_property
     def cleaned(self) -> DataFrame:
-        rows = G.cleaned_rows(self.grid, self.landed, self.specs)
-        return cut_lineage(rows) if self.materialize else rows
+        return self._keep(G.cleaned_rows(self.grid, self.landed, self.specs, self.facts))
 
     @cached_property
     def validation(self) -> DataFrame:
-        return G.validate_report_files(self.grid, self.landed, self.specs, self.cleaned)
+        return self._keep(G.validate_report_files(self.grid, self.landed, self.specs,
+                                                  self.cleaned, self.facts))
 
     @cached_property
     def clean(self) -> DataFrame:
         return G.clean_report_grid(self.grid, self.landed, self.specs, self.cleaned, self.validation)
 
+    def _keep(self, df: DataFrame) -> DataFrame:
+        """Reuse an intermediate across the run's many branches.
+
+        ``materialize`` writes it to the shared checkpoint folder (lineage
+        cut, survives lost executors); otherwise it is persisted, and
+        recomputed from lineage if an executor holding it is lost.
+        """
+        if self.materialize:
+            return cut_lineage(df)
+        return df.persist(StorageLevel.MEMORY_AND_DISK) if self.persist else df
+
     def source_rows(self, spec: LoadSpec, lineage: bool = True) -> DataFrame:
         """Typed incoming rows of a layout, from its selected, valid files."""
         rows = G.typed_rows(self.clean, spec, lineage=True)
