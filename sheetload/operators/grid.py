@@ -24,15 +24,19 @@ from ..functions import cells as C
 from ..sources import landing
 from ..spec import DECIMAL, LONG, TIMESTAMP, LoadSpec
 
-_ROW_FILLED = F.exists("cells", C.is_filled)
+
+
+def row_filled() -> Column:
+    """A row holding a cell that is neither null nor the empty string."""
+    return F.exists("cells", C.is_filled)
 
 
 def sheet_profile(grid: DataFrame) -> DataFrame:
     """Shape of each sheet: rows, non-empty rows, last non-empty row, widest row."""
     return grid.groupBy("source_file").agg(
         F.count(F.lit(1)).alias("rows"),
-        F.count_if(_ROW_FILLED).alias("non_empty"),
-        F.max(F.when(_ROW_FILLED, F.col("row_no"))).alias("last_row"),
+        F.count_if(row_filled()).alias("non_empty"),
+        F.max(F.when(row_filled(), F.col("row_no"))).alias("last_row"),
         F.coalesce(F.max(F.size("cells")), F.lit(0)).cast("int").alias("max_cells"),
     )
 

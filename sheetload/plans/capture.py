@@ -58,3 +58,29 @@ def approx_body_size_quantiles(spark: SparkSession, location: str) -> DataFrame:
 
 def approx_top_endpoints(spark: SparkSession, location: str) -> DataFrame:
     return E.top_endpoints(_events(spark, location))
+
+
+# DuckDB statements that state what some of these jobs return, over the same
+# tables registered as views under their names; the test suite compares.
+URL_KEY_SQL = "SELECT DISTINCT url, md5(url) AS url_key FROM http_events"
+
+CAPTURE_REQUEST_LOG_SQL = """
+SELECT DISTINCT event_id,
+       strftime(ts AT TIME ZONE 'UTC', '%Y-%m-%dT%H:%M:%S.%f') AS timestamp,
+       method, url, payload
+FROM http_events
+WHERE kind = 'request' AND contains(url, '/api/')
+"""
+
+DUPLICATE_EVENT_REPORT_SQL = """
+WITH variants AS (SELECT event_id, count(*) AS n FROM (SELECT DISTINCT * FROM http_events) GROUP BY event_id)
+SELECT e.event_id, e.deliveries, v.n = 1 AS identical
+FROM (SELECT event_id, count(*)::BIGINT AS deliveries FROM http_events GROUP BY event_id HAVING count(*) >= 2) e
+JOIN variants v USING (event_id)
+"""
+
+APPROX_TOP_ENDPOINTS_SQL = """
+SELECT split_part(url, '?', 1) AS endpoint, count(*)::BIGINT AS requests
+FROM (SELECT DISTINCT event_id, url FROM http_events WHERE kind = 'request' AND contains(url, '/api/'))
+GROUP BY 1 ORDER BY requests DESC, endpoint LIMIT 10
+"""

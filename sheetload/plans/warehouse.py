@@ -336,3 +336,51 @@ def publish_table(spark: SparkSession, location: str, now: datetime | None = Non
 
 
 __all__ = [n for n in dir() if not n.startswith("_")]
+
+
+# DuckDB statements that state what some of these jobs return, over the same
+# tables registered as views under their names; the test suite compares.
+REPORT_WIDTH_PROFILE_SQL = """
+SELECT source_file, count(*)::BIGINT AS rows,
+       count(*) FILTER (WHERE len(list_filter(cells, lambda c: c IS NOT NULL AND c <> '')) > 0)::BIGINT AS non_empty,
+       max(row_no) FILTER (WHERE len(list_filter(cells, lambda c: c IS NOT NULL AND c <> '')) > 0) AS last_row,
+       coalesce(max(len(cells)), 0)::INTEGER AS max_cells
+FROM report_grid GROUP BY source_file
+"""
+
+TARGET_KEYS_SQL = "SELECT DISTINCT customer_code FROM dim_customer"
+
+SOURCE_MANIFEST_SQL = """
+WITH f AS (
+  SELECT path, regexp_extract(path, '^(.*)/[^/]*$', 1) AS folder,
+         coalesce(name, regexp_extract(path, '[^/]*$')) AS name, modified
+  FROM landed_files),
+names AS (SELECT unnest(['Danh_sach_don_vi_tinh.xlsx', 'Danh_sach_kho.xlsx', 'storage_group.xlsx',
+  'storage_group_category.xlsx', 'Danh_sach_nha_cung_cap.xlsx', 'Danh_sach_khach_hang.xlsx',
+  'Danh_sach_hang_hoa_dich_vu.xlsx', 'stock_in.xlsx', 'stock_out.xlsx', 'stock_remaining.xlsx']) AS name),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY folder, name ORDER BY modified DESC, path DESC) AS rn FROM f)
+SELECT fo.folder, n.name, r.path, r.modified,
+       CASE WHEN r.path IS NULL THEN 'absent' ELSE 'present' END AS status
+FROM (SELECT DISTINCT folder FROM f) fo CROSS JOIN names n
+LEFT JOIN ranked r ON r.folder = fo.folder AND r.name = n.name AND r.rn = 1
+"""
+
+TARGET_DUPLICATE_KEYS_SQL = """
+SELECT 'dim_measurement_unit' AS label, [measurement_unit] AS key_parts, count(*)::BIGINT AS rows
+  FROM dim_measurement_unit WHERE measurement_unit IS NOT NULL GROUP BY 1, 2 HAVING count(*) >= 2
+UNION ALL SELECT 'dim_storage', [CAST("index" AS VARCHAR)], count(*)
+  FROM dim_storage WHERE "index" IS NOT NULL GROUP BY 1, 2 HAVING count(*) >= 2
+UNION ALL SELECT 'dim_storage_group', [storage_name], count(*)
+  FROM dim_storage_group WHERE storage_name IS NOT NULL GROUP BY 1, 2 HAVING count(*) >= 2
+UNION ALL SELECT 'dim_storage_group_category', [storage_group_name], count(*)
+  FROM dim_storage_group_category WHERE storage_group_name IS NOT NULL GROUP BY 1, 2 HAVING count(*) >= 2
+UNION ALL SELECT 'dim_supplier', [CAST("index" AS VARCHAR)], count(*)
+  FROM dim_supplier WHERE "index" IS NOT NULL GROUP BY 1, 2 HAVING count(*) >= 2
+UNION ALL SELECT 'dim_customer', [customer_code], count(*)
+  FROM dim_customer WHERE customer_code IS NOT NULL GROUP BY 1, 2 HAVING count(*) >= 2
+UNION ALL SELECT 'dim_product', [CAST("index" AS VARCHAR)], count(*)
+  FROM dim_product WHERE "index" IS NOT NULL GROUP BY 1, 2 HAVING count(*) >= 2
+UNION ALL SELECT 'stock_in', [order_id, supplier_code, good_code], count(*)
+  FROM stock_in WHERE order_id IS NOT NULL AND supplier_code IS NOT NULL AND good_code IS NOT NULL
+  GROUP BY 1, 2 HAVING count(*) >= 2
+"""
