@@ -122,34 +122,33 @@ def normalize_nulls(df: DataFrame, columns: Sequence[str],
     return df.withColumns({c: C.null_missing(F.col(c), tokens) for c in columns})
 
 
-def _layout_map(specs: Sequence[LoadSpec], values) -> Column:
-    """A literal map from layout label to a per-column array of strings."""
-    entries = []
-    for spec in specs:
-        entries += [F.lit(spec.label), F.array(*[F.lit(v) for v in values(spec)])]
-    return F.create_map(*entries)
-
-
-def _cell_fails(cell: Column, kind: Column) -> Column:
-    return (
-        F.when(kind == F.lit(LONG), C.cast_fails(LONG, cell))
-        .when(kind == F.lit(DECIMAL), C.cast_fails(DECIMAL, cell))
-        .when(kind == F.lit(TIMESTAMP), C.cast_fails(TIMESTAMP, cell))
-        .otherwise(F.lit(False))
-    )
+def cast_failures(cleaned: DataFrame, specs: Sequence[LoadSpec] = presets.ALL_SPECS) -> DataFrame:
+    """Cleaned rows holding a non-null cell that fails its declared type.
 
-
-def _first_failing_column(specs: Sequence[LoadSpec]) -> Column:
-    """Per cleaned row, the first column whose non-null cell fails its type.
-
-    The declared kinds come from a per-layout literal array, so one compact
-    lambda checks every layout's cells instead of one branch per column.
+    Columns: source_file, row_no, bad_column (the first failing column).
+    Each layout checks only its typed columns with its own small,
+    code-generated expression; the per-layout results are unioned.
     """
-    kinds = _layout_map(specs, lambda s: [c.kind for c in s.columns])[F.col("label")]
-    names = _layout_map(specs, lambda s: s.names)[F.col("label")]
-    fails = F.transform(F.col("cells"), lambda c, i: _cell_fails(c, F.get(kinds, i)))
-    pos = F.array_position(fails, True)
-    return F.when(pos > 0, F.get(names, (pos - 1).cast("int")))
+    parts = []
+    for spec in specs:
+        checks = [
+            F.when(C.cast_fails(col.kind, F.col("cells")[i]), F.lit(col.name))
+            for i, col in enumerate(spec.columns)
+            if col.kind in (LONG, DECIMAL, TIMESTAMP)
+        ]
+        if not checks:
+            continue
+        parts.append(
+            cleaned.filter(F.col("label") == F.lit(spec.label))
+            .select("source_file", "row_no", F.coalesce(*checks).alias("bad_column"))
+            .filter(F.col("bad_column").isNotNull())
+        )
+    if not parts:
+        return cleaned.sparkSession.createDataFrame([], "source_file string, row_no bigint, bad_column string")
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
 
 
 def file_facts(grid: DataFrame, landed: DataFrame,
@@ -172,8 +171,7 @@ def cleaned_rows(grid: DataFrame, landed: DataFrame,
                  facts: DataFrame | None = None) -> DataFrame:
     """Cleaned positional rows of every listed report file, valid or not.
 
-    Columns: source_file, row_no, name, label, cells (exactly K elements),
-    bad_column (first column failing its declared type, else null).
+    Columns: source_file, row_no, name, label, cells (exactly K elements).
     """
     if facts is None:
         facts = file_facts(grid, landed, specs)
@@ -199,7 +197,7 @@ def cleaned_rows(grid: DataFrame, landed: DataFrame,
             (F.col("label") != F.lit(spec.label))
             | ~F.col("cells")[pos].eqNullSafe(F.lit(presets.TOTAL_LABEL))
         )
-    return rows.withColumn("bad_column", _first_failing_column(specs))
+    return rows
 
 
 def validate_report_files(grid: DataFrame, landed: DataFrame,
@@ -217,12 +215,12 @@ def validate_report_files(grid: DataFrame, landed: DataFrame,
         facts = file_facts(grid, landed, specs)
     if cleaned is None:
         cleaned = cleaned_rows(grid, landed, specs, facts)
-    per_file = cleaned.groupBy("source_file").agg(
-        F.count(F.lit(1)).alias("clean_rows"),
-        F.count_if(F.col("bad_column").isNotNull()).alias("bad_rows"),
-        F.min_by("bad_column", F.when(F.col("bad_column").isNotNull(), F.col("row_no"))).alias("bad_column"),
+    counts = cleaned.groupBy("source_file").agg(F.count(F.lit(1)).alias("clean_rows"))
+    bad = cast_failures(cleaned, specs).groupBy("source_file").agg(
+        F.count(F.lit(1)).alias("bad_rows"),
+        F.min_by("bad_column", F.col("row_no")).alias("bad_column"),
     )
-    out = facts.join(per_file, "source_file", "left")
+    out = facts.join(counts, "source_file", "left").join(bad, "source_file", "left")
     reason = (
         F.when(F.col("non_empty") == 0, F.lit("empty"))
         .when(F.col("max_cells") < F.col("width"), F.lit("too_narrow"))
