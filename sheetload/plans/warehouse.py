@@ -384,3 +384,27 @@ UNION ALL SELECT 'stock_in', [order_id, supplier_code, good_code], count(*)
   FROM stock_in WHERE order_id IS NOT NULL AND supplier_code IS NOT NULL AND good_code IS NOT NULL
   GROUP BY 1, 2 HAVING count(*) >= 2
 """
+
+
+def trim_text_columns(spec):
+    """A cleaning step: strip surrounding spaces from every text column."""
+    text = [c.name for c in spec.columns if c.kind == "string"]
+
+    def step(df: DataFrame) -> DataFrame:
+        return df.withColumns({c: F.trim(F.col(c)) for c in text})
+
+    return step
+
+
+def load_table_custom_recipe(spark: SparkSession, location: str, now: datetime | None = None) -> DataFrame:
+    """Load customers by a user-given spec and cleaning step.
+
+    The spec is the customer layout upserted on the code, and the cleaning
+    step trims surrounding spaces from text cells of both the incoming and
+    the stored rows, so a code exported as ``'KH01 '`` matches ``'KH01'``.
+    Any ``DataFrame -> DataFrame`` function can take the step's place.
+    """
+    spec = CUSTOMER
+    step = trim_text_columns(spec)
+    inputs = LoadInputs.at(spark, location, recipes={spec.label: step})
+    return load_result(step(inputs.stored_typed(spec)), inputs.source_rows(spec), spec, now)
