@@ -91,11 +91,12 @@ class LoadInputs:
 
         ``materialize`` writes it to the shared checkpoint folder (lineage
         cut, survives lost executors); otherwise it is persisted, and
-        recomputed from lineage if an executor holding it is lost.
+        recomputed from lineage if an executor holding it is lost. Disk only,
+        so a long session running many jobs does not fill the heap.
         """
         if self.materialize:
             return cut_lineage(df)
-        return df.persist(StorageLevel.MEMORY_AND_DISK) if self.persist else df
+        return df.persist(StorageLevel.DISK_ONLY) if self.persist else df
 
     def source_rows(self, spec: LoadSpec, lineage: bool = True) -> DataFrame:
         """Typed incoming rows of a layout, from its selected, valid files."""
