@@ -27,8 +27,11 @@ from ..spec import DECIMAL, LONG, TIMESTAMP, LoadSpec
 
 
 def row_filled() -> Column:
-    """A row holding a cell that is neither null nor the empty string."""
-    return F.exists("cells", C.is_filled)
+    """A row holding a cell that is neither null nor the empty string.
+
+    Built from code-generated array functions rather than a lambda.
+    """
+    return F.size(F.array_remove(F.array_compact(F.col("cells")), "")) > 0
 
 
 def sheet_profile(grid: DataFrame) -> DataFrame:
@@ -188,7 +191,7 @@ def cleaned_rows(grid: DataFrame, landed: DataFrame,
         lambda i: C.null_missing(F.get(F.col("cells"), i)),
     )
     rows = rows.select("source_file", "row_no", "name", "label", kept.alias("cells"))
-    rows = rows.filter(F.exists("cells", lambda c: c.isNotNull()))
+    rows = rows.filter(F.size(F.array_compact(F.col("cells"))) > 0)
     for spec in specs:
         if spec.total_column is None:
             continue
