@@ -23,7 +23,6 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not root:
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         root = posixpath.join(warehouse.rstrip("/"), "_sheetload_checkpoints")
-        spark.conf.set(_CHECKPOINT_CONF, root)
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(root)
     return root
