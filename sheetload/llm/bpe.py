@@ -25,22 +25,21 @@ from .pieces import Reused, slices, split_pieces
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 #: Contracts the leftmost pair of the lowest rank in each word until no word
-#: has a pair in the merge table. ``pick`` holds the rank of that pair, its
-#: place and the bytes of its first token in one number.
+#: has a pair in the merge table. A token reaches from ``place`` to before
+#: ``stop``. ``pick`` holds the pair's rank, its place, the place of its second
+#: token and its stop in one number, in that order.
 ENCODE_SQL = """
 WITH RECURSIVE steps AS (
-    SELECT word, place, token, 0 AS step FROM bytes
+    SELECT word, place::BIGINT AS place, place::BIGINT + 1 AS stop, token, 0 AS step FROM bytes
     UNION ALL
-    SELECT steps.word, place, CASE WHEN place = (pick >> 8) % 65536 THEN (pick >> 24)::INTEGER ELSE token END, step + 1
+    SELECT steps.word, place, CASE WHEN place = (pick >> 16) % 256 THEN pick % 256 ELSE stop END,
+           CASE WHEN place = (pick >> 16) % 256 THEN (pick >> 24)::INTEGER ELSE token END, step + 1
     FROM steps JOIN (
-        SELECT a.word, min((merged::BIGINT << 24) + a.place * 256 + size) AS pick
-        FROM steps a
-        JOIN vocabulary ON vocabulary.token = a.token
-        JOIN steps b ON b.word = a.word AND b.place = a.place + size
-        JOIN merges ON first = a.token AND second = b.token
+        SELECT a.word, min((merged::BIGINT << 24) + a.place * 65536 + b.place * 256 + b.stop) AS pick
+        FROM steps a JOIN steps b ON b.word = a.word AND b.place = a.stop JOIN merges ON first = a.token AND second = b.token
         GROUP BY a.word
     ) picks ON picks.word = steps.word
-    WHERE place <> (pick >> 8) % 65536 + pick % 256
+    WHERE place <> (pick >> 8) % 256
 )
 SELECT word, token
 FROM (SELECT *, max(step) OVER (PARTITION BY word) AS last FROM steps)
@@ -88,8 +87,8 @@ DECODE_SQL = """
 SELECT text, string_agg(characters, '' ORDER BY place) AS characters
 FROM ids JOIN vocabulary USING (token) GROUP BY text ORDER BY text
 """
-#: Words contracted by one query, and pieces whose ids a task keeps for reuse.
-WORDS_AT_ONCE, REUSED_PIECES = 20_000, 200_000
+#: Words contracted by one query, and pieces and words whose ids a task keeps for reuse.
+WORDS_AT_ONCE, REUSED_PIECES, REUSED_WORDS = 20_000, 200_000, 600_000
 
 
 def read_ranks(rank_file: bytes) -> dict[bytes, int]:
@@ -116,13 +115,13 @@ class Codec:
         self.db = duckdb.connect(config={"threads": 1, "memory_limit": "300MB", "temp_directory": tempfile.gettempdir()})
         merges = merge_table(self.ranks)
         vocabulary = pa.table({"token": pa.array(self.ranks.values(), pa.int32()),
-                               "size": pa.array(map(len, self.ranks), pa.int32()),
                                "characters": [t.decode("latin-1") for t in self.ranks]})
         for name, table in (("merges", merges), ("vocabulary", vocabulary)):
             self.db.register("loaded", table)
             self.db.execute(f"CREATE TABLE {name} AS SELECT * FROM loaded")
             self.db.unregister("loaded")
         self.pieces = Reused(self._encode_pieces, REUSED_PIECES)
+        self.words = Reused(lambda words: [ids.tobytes() for ids in self.contract(words)], REUSED_WORDS)
 
     def contract(self, words: Sequence[bytes]) -> list[np.ndarray]:
         """Ids of each word; no word may be empty."""
@@ -147,15 +146,14 @@ class Codec:
 
     def _encode_pieces(self, pieces: Sequence[str]) -> list[bytes]:
         words = [[w.encode("utf-8", "replace") for w in self.split(piece)] for piece in pieces]
-        new = sorted({w for piece in words for w in piece if w not in self.ranks})
-        ids = dict(zip(new, (x.tobytes() for x in self.contract(new))))
-        ids |= {w: np.int32(self.ranks[w]).tobytes() for piece in words for w in piece if w in self.ranks}
-        return [b"".join(map(ids.__getitem__, piece)) for piece in words]
+        whole = {w: np.int32(self.ranks[w]).tobytes() for piece in words for w in piece if w in self.ranks}
+        ids = self.words.results({w for piece in words for w in piece} - whole.keys())
+        return [b"".join([whole.get(w) or ids[w] for w in piece]) for piece in words]
 
     def encode(self, texts: Sequence[str]) -> list[np.ndarray]:
         pieces = [split_pieces(text) for text in texts]
-        self.pieces.prepare({piece for text in pieces for piece in text})
-        return [np.frombuffer(b"".join(map(self.pieces.__getitem__, text)), np.int32) for text in pieces]
+        ids = self.pieces.results({piece for text in pieces for piece in text})
+        return [np.frombuffer(b"".join(map(ids.__getitem__, text)), np.int32) for text in pieces]
 
     def decode(self, ids: Sequence[np.ndarray]) -> list[bytes]:
         sizes = np.array([len(x) for x in ids], np.int64)

@@ -21,20 +21,29 @@ def split_pieces(text: str) -> list[str]:
     return _PIECE.findall(text)
 
 
-class Reused(dict[str, T]):
-    """Results by piece, made in batches for pieces not seen yet. Starts anew beyond ``most`` entries."""
+class Reused:
+    """Results by piece, made in batches for pieces not seen lately.
 
-    def __init__(self, make: Callable[[Sequence[str]], Sequence[T]], most: int) -> None:
-        super().__init__()
-        self.make, self.most = make, most
+    Holds about ``most`` results. When half of that is new, the results not
+    asked for since the last time are let go.
+    """
 
-    def prepare(self, pieces: set[str]) -> None:
-        """Afterwards all of ``pieces`` can be looked up."""
-        if len(self) + len(pieces) > self.most:
-            self.clear()
-        new = sorted(pieces - self.keys())
+    def __init__(self, make: Callable[[Sequence[T]], Sequence[bytes]], most: int) -> None:
+        self.make, self.most = make, most
+        self.recent: dict[T, bytes] = {}
+        self.older: dict[T, bytes] = {}
+
+    def results(self, pieces: set[T]) -> dict[T, bytes]:
+        """A table that holds the results of ``pieces``, and others."""
+        if 2 * len(self.recent) > self.most:
+            self.older, self.recent = self.recent, {}
+        missing = pieces - self.recent.keys()
+        known = {piece: self.older[piece] for piece in missing if piece in self.older}
+        new = sorted(missing - known.keys())
+        self.recent |= known
         if new:
-            self.update(zip(new, self.make(new)))
+            self.recent.update(zip(new, self.make(new)))
+        return self.recent
 
 
 def slices(batch: pa.RecordBatch, column: int, most: int) -> Iterator[pa.RecordBatch]:

@@ -96,8 +96,8 @@ class Encoder:
 
     def encode(self, texts: Sequence[str], end_id: int) -> list[np.ndarray]:
         pieces, end = [split_pieces(text) for text in texts], np.uint32(end_id).tobytes()
-        self.pieces.prepare({piece for text in pieces for piece in text})
-        return [np.frombuffer(b"".join(map(self.pieces.__getitem__, text)) + end, np.uint32) for text in pieces]
+        ids = self.pieces.results({piece for text in pieces for piece in text})
+        return [np.frombuffer(b"".join(map(ids.__getitem__, text)) + end, np.uint32) for text in pieces]
 
 
 @cache
