@@ -54,8 +54,12 @@ def keep_state(spark: SparkSession, arrivals: str, folder: str) -> DataFrame:
         for key, value in before.items():
             spark.conf.set(key, value) if value is not None else spark.conf.unset(key)
     schema = "digest binary, keeper struct<doc_id: long, file: long, row: long>, group_size long, batch long"
-    return (spark.read.schema(schema).parquet(posixpath.join(deltas, "of=*")).groupBy("digest")
-            .agg(F.max_by(F.struct("keeper", "group_size"), "batch").alias("s")).select("digest", "s.*"))
+    latest = (spark.read.schema(schema).parquet(posixpath.join(deltas, "of=*")).groupBy("digest")
+              .agg(F.max_by(F.struct("keeper", "group_size"), "batch").alias("s")).select("digest", "s.*"))
+    # Written, so that Spark can split the rows of a frequent digest in a join with it.
+    path = new_work_dir(spark, "digests")
+    latest.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def _groups(docs: Located, digest: Callable[[Column], Column]) -> DataFrame:

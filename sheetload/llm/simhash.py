@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ..session import new_work_dir
+from ..session import cut_lineage, new_work_dir
 from .components import connected_components
 from .located import AT, Located
 
@@ -273,15 +273,26 @@ def near_links(prints: DataFrame, max_bits: int) -> DataFrame:
     return dealt.repartition(*where).sortWithinPartitions(*where).mapInArrow(run, "a long, b long")
 
 
-def _grouped(docs: DataFrame, shingle: int, max_bits: int) -> DataFrame:
-    """``docs``, whose last column is a text, with ``fingerprint`` and the ``root`` of its component instead of that."""
+def _rows_and_roots(docs: DataFrame, shingle: int, max_bits: int) -> tuple[DataFrame, DataFrame]:
+    """``docs`` with ``fingerprint`` instead of its last column, a text; and ``(fingerprint, root)`` of each component."""
     spark = docs.sparkSession
     path = new_work_dir(spark, "fingerprints")
     with_fingerprints(docs, shingle).write.parquet(path)
     rows = spark.read.parquet(path)
-    roots = connected_components(near_links(rows.select("fingerprint").distinct(), max_bits))
-    return rows.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").withColumn(
-        "root", F.coalesce("root", "fingerprint"))
+    prints = rows.select("fingerprint").distinct()
+    roots = connected_components(near_links(prints, max_bits)).withColumnRenamed("node", "fingerprint")
+    return rows, prints.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
+
+
+def _with_first(rows: DataFrame, roots: DataFrame, order: Column) -> DataFrame:
+    """``rows`` with the smallest ``order`` of their component as ``first``.
+
+    Works by fingerprint before components meet, and writes the result, so
+    that Spark can split the rows of a frequent fingerprint in the last join.
+    """
+    least = rows.groupBy("fingerprint").agg(F.min(order).alias("first")).join(roots, "fingerprint")
+    whole = least.groupBy("root").agg(F.min("first").alias("first"))
+    return rows.join(cut_lineage(roots.join(whole, "root").select("fingerprint", "first")), "fingerprint")
 
 
 def near_duplicates(docs: DataFrame, shingle: int, max_bits: int) -> DataFrame:
@@ -294,9 +305,8 @@ def near_duplicates(docs: DataFrame, shingle: int, max_bits: int) -> DataFrame:
     take part, and a component of them alone has a null id. An empty table
     gives an empty result; further columns are ignored.
     """
-    rows = _grouped(docs.select(F.col("doc_id").cast("long"), "text"), shingle, max_bits)
-    ids = rows.groupBy("root").agg(F.min("doc_id").alias("component_id"))
-    return rows.join(ids, "root").select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+    rows = _with_first(*_rows_and_roots(docs.select(F.col("doc_id").cast("long"), "text"), shingle, max_bits), F.col("doc_id"))
+    return rows.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), F.col("first").alias("component_id"))
 
 
 def without_near_duplicates(docs: DataFrame, shingle: int, max_bits: int) -> DataFrame:
@@ -306,7 +316,6 @@ def without_near_duplicates(docs: DataFrame, shingle: int, max_bits: int) -> Dat
     of rows that tie, the first by file and place.
     """
     located = Located(docs)
-    rows = _grouped(located.rows.select(located["doc_id"].cast("long").alias("doc_id"), *AT, located["text"].alias("text")), shingle, max_bits)
+    docs = located.rows.select(located["doc_id"].cast("long").alias("doc_id"), *AT, located["text"].alias("text"))
     order = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", *AT)
-    first = rows.groupBy("root").agg(F.min(order).alias("first"))
-    return located.without(rows.join(first, "root").where(~order.eqNullSafe(F.col("first"))))
+    return located.without(_with_first(*_rows_and_roots(docs, shingle, max_bits), order).where(~order.eqNullSafe(F.col("first"))))
