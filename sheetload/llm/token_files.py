@@ -35,7 +35,7 @@ from .pieces import Reused, slices, split_pieces
 
 MAGIC = b"TOK1"
 #: A file ends with the document that brings it to so many tokens.
-FILE_TOKENS = 4_000_000
+FILE_TOKENS = 2_000_000
 REUSED_PIECES = 400_000
 #: Byte counts of four tokens for each control byte.
 _SIZES = (np.arange(256)[:, None] >> np.arange(0, 8, 2) & 3).astype(np.uint8) + 1
@@ -44,11 +44,12 @@ _SIZES = (np.arange(256)[:, None] >> np.arange(0, 8, 2) & 3).astype(np.uint8) +
 def pack_ids(doc_ids: Sequence[int], documents: Sequence[np.ndarray]) -> bytes:
     """One file's bytes."""
     ids = np.concatenate([np.zeros(0, np.uint32), *documents]).astype(np.uint32)
-    known, place, counts = np.unique(ids, return_inverse=True, return_counts=True)
-    order = np.lexsort((known, -counts))
-    rank = np.empty(len(known), np.uint32)
-    rank[order] = np.arange(len(known), dtype=np.uint32)
-    values = rank[place]
+    counts = np.bincount(ids)
+    known = np.flatnonzero(counts)
+    known = known[np.argsort(-counts[known], kind="stable")]
+    rank = np.zeros(len(counts), np.uint32)
+    rank[known] = np.arange(len(known), dtype=np.uint32)
+    values = rank[ids]
     sizes = 1 + (values > 0xFF) + (values > 0xFFFF) + (values > 0xFFFFFF)
     codes = np.zeros(-(-len(values) // 4) * 4, np.uint8)
     codes[: len(values)] = sizes - 1
@@ -56,7 +57,7 @@ def pack_ids(doc_ids: Sequence[int], documents: Sequence[np.ndarray]) -> bytes:
     data = values.astype("<u4").view(np.uint8).reshape(-1, 4)[np.arange(4) < sizes[:, None]]
     head = np.array([len(documents), len(ids), len(known)], "<u8")
     lengths = np.array([len(x) for x in documents], "<u4")
-    parts = (head, np.array(doc_ids, "<i8"), lengths, known[order].astype("<u4"), control, data)
+    parts = (head, np.array(doc_ids, "<i8"), lengths, known.astype("<u4"), control, data)
     return MAGIC + b"".join(x.tobytes() for x in parts) + b"\n"
 
 
