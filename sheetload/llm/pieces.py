@@ -12,8 +12,13 @@ import pyarrow.compute as pc
 T = TypeVar("T")
 #: White space of Unicode, as a character class.
 _SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-#: A run without white space and the space before it, or a run of white space without its last character.
-_PIECE = re.compile(f" ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]")
+#: Letters up to an ASCII character that is none; marks up to white space; else a
+#: run without white space. The first and last may begin with a space. White
+#: space comes as a run without its last character, or as that character.
+_PIECE = re.compile(
+    r" ?[A-Za-z\xc0-\xd6\xd8-\xf6\xf8-\xff]+(?=[\x00-@\[-`{-\x7f]|\Z)"
+    rf"|[!-&(-/:-@\[-`{{-~]+(?=[{_SPACE}]|\Z)"
+    rf"| ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]")
 
 
 def split_pieces(text: str) -> list[str]:
