@@ -111,9 +111,9 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     path = new_work_dir(docs.sparkSession, "chunks")
     chunk_table(docs).write.parquet(path)
     table = docs.sparkSession.read.parquet(path)
-    first = (table.groupBy("high", "low").agg(F.min(F.struct("doc_id", "row_key")).alias("first"),
-                                              F.max(F.struct("doc_id", "row_key")).alias("last"))
-             .where("first != last").select("high", "low", "first"))
+    # A digest that repeats in one document only is matched with that document alone, and goes below.
+    first = (table.groupBy("high", "low").agg(F.min(F.struct("doc_id", "row_key")).alias("first"), F.count("*").alias("n"))
+             .where("n > 1").select("high", "low", "first"))
     found = (table.join(first, ["high", "low"])
              .where(~F.struct("doc_id", "row_key").eqNullSafe(F.col("first"))).drop("high", "low").distinct())
     text = ["doc_id", "row_key"]
