@@ -14,10 +14,10 @@ from .. import presets
 from ..spec import COERCED_TIMESTAMP, DECIMAL, DECIMAL_TYPE, LONG, STRING, TIMESTAMP
 
 # Plain decimal text: optional sign, digits, optional point and fraction.
-DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
-INTEGER_TEXT = r"^[+-]?[0-9]+$"
-ISO_DATE_TIME = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})( ([0-9]{2}):([0-9]{2}):([0-9]{2}))?$"
-DAY_FIRST_DATE = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})$"
+DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
+INTEGER_TEXT = r"^[+-]?[0-9]+\z"
+ISO_DATE_TIME = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})( ([0-9]{2}):([0-9]{2}):([0-5][0-9]))?\z"
+DAY_FIRST_DATE = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})\z"
 
 
 def is_missing_token(c: Column, tokens=presets.MISSING_TOKENS) -> Column:

@@ -14,6 +14,7 @@ Spark expression.
 from __future__ import annotations
 
 import json
+import re
 import sys
 
 import pandas as pd
@@ -30,16 +31,51 @@ SHAPE_TYPE = T.StructType([
 ])
 
 
+_PART = re.compile(r"""[ \t\n\r]*(?:([\[{\]},:])|("(?:[^"\\\x00-\x1f]|\\(?:["\\/bfnrt]|u[0-9a-fA-F]{4}))*")
+    |(-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?|true|false|null|NaN|-?Infinity))""", re.X)
+
+
+def _deep_shape(text):
+    """The shape of a value nested too deep for the standard parser, read part by part."""
+    open_, keys, at, want, end = [], [], 0, "value", len(text.rstrip(" \t\n\r"))
+    while at < end:
+        part = _PART.match(text, at)
+        if not part or want == "end":
+            return False, None
+        at, mark, string = part.end(), part[1], part[2]
+        if want.startswith("key") and string:
+            if len(open_) == 1:
+                keys.append(json.loads(string))
+            want = "colon"
+        elif want == "colon" and mark == ":":
+            want = "value"
+        elif want.startswith("value") and mark and mark in "[{":
+            open_.append(mark)
+            want = "value or close" if mark == "[" else "key or close"
+        elif want.startswith("value") and not mark:
+            want = "next" if open_ else "end"
+        elif want == "next" and mark == ",":
+            want = "value" if open_[-1] == "[" else "key"
+        elif (want == "next" or want.endswith("close")) and mark == {"[": "]", "{": "}"}[open_[-1]]:
+            open_.pop()
+            want = "next" if open_ else "end"
+        else:
+            return False, None
+    return want == "end", keys if text.lstrip(" \t\n\r")[:1] == "{" else None
+
+
 def _shape(text):
     if text is None:
         return False, None
     try:
-        value = json.loads(text)
-    except (ValueError, RecursionError):
+        value = json.loads(text, parse_int=str)  # numbers may have any length
+        accepted, keys = True, list(value) if isinstance(value, dict) else None
+    except RecursionError:
+        accepted, keys = _deep_shape(text)
+    except ValueError:
         return False, None
-    if isinstance(value, dict):
-        return True, list(value.keys())
-    return True, None
+    # A name with half a surrogate pair is no text and can't be one that is asked for.
+    return accepted, keys and [k for k in keys if not re.search("[\ud800-\udfff]", k)]
 
 
 @F.pandas_udf(SHAPE_TYPE)

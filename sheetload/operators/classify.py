@@ -3,8 +3,9 @@
 A multinomial naive Bayes model, written as Spark aggregations:
 
 * Features of a sheet are counts of hashed tokens taken from its cells: the
-  width of each row, and per column position the value's shape (digits to
-  ``9``, letters to ``a``) and its first words. Path and file name are never
+  width of each row, per column position the value's shape (digits to ``9``,
+  letters to ``a``) and its words, and each value with its row and column,
+  which tells titles and headers. Path and file name are never
   used, so a report saved under an unexpected name is still recognised.
 * Training counts tokens per report kind; scoring joins a sheet's token
   counts with those per-kind counts. Tokens are hashed into
@@ -17,29 +18,31 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, functions as F
 
 HASH_BITS = 14
-WORDS_PER_CELL = 2
+#: Every sheet counts as so many tokens in training, however long it is.
+SHEET_TOKENS = 10_000
 
 
 def _shape(cell: Column) -> Column:
     s = F.regexp_replace(cell, r"[0-9]+", "9")
     s = F.regexp_replace(s, r"[^\s0-9.,/:()\-]+", "a")
-    return F.substring(F.regexp_replace(s, r"\s+", " "), 1, 16)
+    return F.regexp_replace(s, r"\s+", " ")
 
 
 def sheet_tokens(grid: DataFrame) -> DataFrame:
     """Hashed token counts per sheet: (source_file, token, n)."""
-    rows = grid.select("source_file", F.size("cells").alias("width"), "cells")
+    rows = grid.select("source_file", "row_no", F.size("cells").alias("width"), "cells")
     width_tokens = rows.select("source_file", F.concat(F.lit("w"), F.col("width").cast("string")).alias("t"))
-    cells = rows.select("source_file", F.posexplode("cells").alias("pos", "cell")) \
+    cells = rows.select("source_file", "row_no", F.posexplode("cells").alias("pos", "cell")) \
         .filter(F.col("cell").isNotNull() & (F.col("cell") != ""))
     shape_tokens = cells.select(
         "source_file", F.concat(F.lit("s"), F.col("pos").cast("string"), F.lit(":"), _shape(F.col("cell"))).alias("t"))
-    words = F.slice(F.split(F.lower(F.trim(F.col("cell"))), r"\s+"), 1, WORDS_PER_CELL)
+    words = F.split(F.lower(F.trim(F.col("cell"))), r"\s+")
     word_tokens = cells.select(
         "source_file",
         F.explode(F.transform(words, lambda w: F.concat(F.lit("p"), F.col("pos").cast("string"), F.lit(":"), w)))
         .alias("t"))
-    tokens = width_tokens.unionByName(shape_tokens).unionByName(word_tokens)
+    place_tokens = cells.select("source_file", F.concat_ws(":", F.lit("r"), "row_no", "pos", F.lower(F.trim("cell"))).alias("t"))
+    tokens = width_tokens.unionByName(shape_tokens).unionByName(word_tokens).unionByName(place_tokens)
     bucket = F.pmod(F.xxhash64("t"), F.lit(1 << HASH_BITS))
     return tokens.groupBy("source_file", bucket.alias("token")).agg(F.count(F.lit(1)).alias("n"))
 
@@ -51,8 +54,9 @@ def train(tokens: DataFrame, labels: DataFrame) -> tuple[DataFrame, DataFrame]:
     token_weights (label, token, w = log(count + 1)) and kinds (label,
     prior = log share of sheets, norm = log(total tokens + vocabulary)).
     """
-    labelled = tokens.join(labels, "source_file")
-    per_token = labelled.groupBy("label", "token").agg(F.sum("n").alias("c"))
+    sizes = tokens.groupBy("source_file").agg(F.sum("n").alias("size"))
+    labelled = tokens.join(sizes, "source_file").join(labels, "source_file")
+    per_token = labelled.groupBy("label", "token").agg((SHEET_TOKENS * F.sum(F.col("n") / F.col("size"))).alias("c"))
     vocab = per_token.select("token").distinct().count()
     sheets = labels.groupBy("label").agg(F.count(F.lit(1)).alias("sheets"))
     totals = per_token.groupBy("label").agg(F.sum("c").alias("total"))

@@ -41,8 +41,8 @@ def response_status_summary(spark: SparkSession, location: str) -> DataFrame:
 
 
 def late_event_report(spark: SparkSession, location: str) -> DataFrame:
-    ordered = E.with_delivery_order(tables.http_events(spark, location, balanced=False))
-    return E.late_event_report(tables.spread(ordered))
+    ordered = E.with_delivery_order(tables.http_events(spark, location))
+    return E.late_event_report(ordered)
 
 
 def duplicate_event_report(spark: SparkSession, location: str) -> DataFrame:

@@ -23,30 +23,17 @@ def read_table(spark: SparkSession, location: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(location, name))
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Rebalance a scan that yields fewer partitions than the cluster has cores.
-
-    A table stored as one unsplittable file would otherwise be cleaned by a
-    single task. Large inputs already arrive in many splits and are left
-    as they are (no shuffle). Round-robin, so no key can make it skewed.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def report_grid(spark: SparkSession, location: str) -> DataFrame:
-    return spread(read_table(spark, location, "report_grid").select("source_file", "row_no", "cells"))
+    """The sheet rows, dealt out by file: cleaning looks at whole files."""
+    return read_table(spark, location, "report_grid").select("source_file", "row_no", "cells").repartition("source_file")
 
 
 def landed_files(spark: SparkSession, location: str) -> DataFrame:
     return read_table(spark, location, "landed_files")
 
 
-def http_events(spark: SparkSession, location: str, balanced: bool = True) -> DataFrame:
-    df = read_table(spark, location, "http_events")
-    return spread(df) if balanced else df
+def http_events(spark: SparkSession, location: str) -> DataFrame:
+    return read_table(spark, location, "http_events")
 
 
 def stored_table(spark: SparkSession, location: str, label: str) -> DataFrame:

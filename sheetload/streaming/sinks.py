@@ -36,17 +36,14 @@ class KeyedAppendLog:
         self.key = key
         self.fmt = fmt
 
-    def _reader(self):
-        r = self.spark.read.schema(self.schema).option("basePath", self.root)
-        return r
-
     def read(self) -> DataFrame:
         """All records written so far (with ``day`` and ``batch_id``)."""
+        # The partition columns are declared: a batch without records leaves a folder without partitions.
+        schema = T.StructType(self.schema.fields + [
+            T.StructField("day", T.DateType()), T.StructField("batch_id", T.LongType())])
         if not path_exists(self.spark, self.root):
-            empty = T.StructType(self.schema.fields + [
-                T.StructField("day", T.DateType()), T.StructField("batch_id", T.LongType())])
-            return self.spark.createDataFrame([], empty)
-        return self.spark.read.format(self.fmt).schema(self.schema).load(self.root)
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.format(self.fmt).schema(schema).load(self.root)
 
     def append(self, records: DataFrame, batch_id: int, days: list) -> None:
         """Write the records not yet written by an earlier batch."""
