@@ -91,5 +91,5 @@ def token_file_contents(spark: SparkSession, location: str, tokenizers: str | No
     tokenizer = Path(tokenizers or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json").read_text(encoding="utf-8")
     path = new_work_dir(spark, "tokens")
     token_files.write_token_files(read_table(spark, location, "documents"), tokenizer, END_ID, path)
-    return token_files.read_token_files(spark, path).select(
-        "doc_id", "start", (F.length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
+    return token_files.read_token_files(
+        spark, path, (F.length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))

@@ -28,7 +28,7 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from .pieces import Reused, slices, split_pieces
@@ -138,11 +138,12 @@ def write_token_files(docs: DataFrame, tokenizer: str, end_id: int, path: str, f
      .write.option("maxRecordsPerFile", 1).option("compression", "none").text(path))
 
 
-def read_token_files(spark: SparkSession, path: str) -> DataFrame:
+def read_token_files(spark: SparkSession, path: str, *values: Column) -> DataFrame:
     """``(doc_id, start, ids)`` for every document in the files of the folder ``path``.
 
     ``ids`` holds unsigned 32-bit little-endian integers; ``start`` is the
-    number of tokens of all documents before this one.
+    number of tokens of all documents before this one. Where ``values`` are
+    given, they take the place of ``ids``, which then never leave their task.
     """
     files = spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(path).select("path", "content")
 
@@ -172,5 +173,6 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     inside = Window.partitionBy("task").orderBy("path").rowsBetween(Window.unboundedPreceding, -1)
     starts = sizes.withColumn("file_start", F.coalesce(F.sum("tokens").over(inside), F.lit(0))).join(tasks, "task").select(
         "path", (F.col("task_start") + F.col("file_start")).alias("file_start"))
-    return files.mapInArrow(run, "path string, doc_id long, within long, ids binary").join(starts, "path").select(
-        "doc_id", (F.col("file_start") + F.col("within")).alias("start"), "ids")
+    found = files.mapInArrow(run, "path string, doc_id long, within long, ids binary").select(
+        "path", "doc_id", "within", *(values or ["ids"]))
+    return found.join(starts, "path").select("doc_id", (F.col("file_start") + F.col("within")).alias("start"), *found.columns[3:])
