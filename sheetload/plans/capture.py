@@ -2,22 +2,42 @@
 
 from __future__ import annotations
 
+import posixpath
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import events as E
+from ..session import new_work_dir
 from ..sources import tables
+from .publish import TableStore
 
 
 def _events(spark: SparkSession, location: str) -> DataFrame:
     return tables.http_events(spark, location)
 
 
-def capture_request_log(spark: SparkSession, location: str) -> DataFrame:
-    return E.request_log(_events(spark, location))
+def append_json_lines(records: DataFrame, folder: str) -> DataFrame:
+    """Append records to a JSON-lines log, nulls included; return the whole log."""
+    records.write.mode("append").option("ignoreNullFields", "false").json(folder)
+    return records.sparkSession.read.schema(records.schema).json(folder)
+
+
+def capture_request_log(spark: SparkSession, location: str, root: str | None = None) -> DataFrame:
+    """Append the API requests to the log ``<root>/request_log``; return the log."""
+    root = root or new_work_dir(spark, "capture")
+    return append_json_lines(E.request_log(_events(spark, location)), posixpath.join(root, "request_log"))
+
 
+def capture_response_log(spark: SparkSession, location: str, root: str | None = None) -> DataFrame:
+    """Append the JSON responses to ``<root>/response_log``; return the log.
 
-def capture_response_log(spark: SparkSession, location: str) -> DataFrame:
-    return E.response_log(_events(spark, location))
+    The newest body of each URL is published as a version of the table
+    ``<root>/bodies``.
+    """
+    root = root or new_work_dir(spark, "capture")
+    events = _events(spark, location)
+    TableStore(spark, posixpath.join(root, "bodies")).publish(E.latest_body_per_url(events))
+    return append_json_lines(E.response_log(events), posixpath.join(root, "response_log"))
 
 
 def url_key(spark: SparkSession, location: str) -> DataFrame:
@@ -28,8 +48,11 @@ def latest_body_per_url(spark: SparkSession, location: str) -> DataFrame:
     return E.latest_body_per_url(_events(spark, location))
 
 
-def token_response_alerts(spark: SparkSession, location: str) -> DataFrame:
-    return E.token_response_alerts(_events(spark, location))
+def token_response_alerts(spark: SparkSession, location: str, root: str | None = None) -> DataFrame:
+    """Append an alert for each response with an access token to ``<root>/token_alerts``, without the token."""
+    folder = posixpath.join(root or new_work_dir(spark, "capture"), "token_alerts")
+    E.token_response_alerts(_events(spark, location)).write.mode("append").parquet(folder)
+    return spark.read.parquet(folder)
 
 
 def flag_json_key(spark: SparkSession, location: str, key: str = "error") -> DataFrame:

@@ -8,6 +8,7 @@ table; :func:`load_table` publishes one target and reports its counts;
 
 from __future__ import annotations
 
+import posixpath
 import traceback
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
@@ -23,7 +24,7 @@ from ..operators import merge as M
 from ..session import cut_lineage
 from ..sources import landing, tables
 from ..spec import LoadSpec
-from .publish import TableStore
+from .publish import TableStore, new_version_tag
 
 # The load time used when a caller gives none: the day after the exports end.
 DEFAULT_NOW = datetime(2026, 7, 1, 0, 0, 0, tzinfo=timezone.utc)
@@ -106,8 +107,10 @@ class LoadInputs:
             rows = recipe(rows)
         return rows if lineage else rows.drop("source_file", "row_no")
 
-    def stored_typed(self, spec: LoadSpec) -> DataFrame:
-        df = self.stored(spec.label)
+    def stored_typed(self, spec: LoadSpec, store: TableStore | None = None) -> DataFrame:
+        """The table a load starts from: the newest version in ``store``, else the stored table."""
+        published = store is not None and store.current() is not None
+        df = store.read() if published else self.stored(spec.label)
         types = spec.struct_type()
         return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in types.fields])
 
@@ -192,8 +195,8 @@ def load_table(inputs: LoadInputs, spec: LoadSpec, store: TableStore, now: datet
                status: dict | None = None, run_id: str | None = None) -> dict:
     """Load one target: publish its new version and return its report row.
 
-    A failure leaves the published table as it was and is reported, not
-    raised.
+    The load builds on the version that ``store`` holds, if any. A failure
+    leaves the published table as it was and is reported, not raised.
     """
     status = status if status is not None else file_status(inputs)[spec.label]
     if status["present"] == 0:
@@ -203,28 +206,48 @@ def load_table(inputs: LoadInputs, spec: LoadSpec, store: TableStore, now: datet
                            "all selected files were rejected")
     try:
         source = inputs.source_rows(spec)
-        target = inputs.stored_typed(spec)
+        target = inputs.stored_typed(spec, store)
         result = load_result(target, source, spec, now)
         counts = load_counts(target, source, spec).first().asDict()
         row = _report_row(spec, "loaded", counts, status["files"], status["rejected"], None)
         store.publish(result, {"run_id": run_id, "report": row})
         return row
     except Exception as exc:  # isolate the table; the report carries the error
-        msg = f"{type(exc).__name__}: {str(exc).splitlines()[0] if str(exc) else ''}"
-        traceback.print_exc()
-        return _report_row(spec, "failed", None, status["files"], status["rejected"], msg[:500])
+        return _report_row(spec, "failed", None, status["files"], status["rejected"], _described(exc))
+
+
+def _described(exc: Exception) -> str:
+    traceback.print_exc()
+    return f"{type(exc).__name__}: {str(exc).splitlines()[0] if str(exc) else ''}"[:500]
+
+
+def rejected_files(inputs: LoadInputs) -> DataFrame:
+    """Files the load selected but refused: path, label, reason and the first column that does not cast."""
+    chosen = G.selected_files(inputs.landed, inputs.validation, inputs.specs)
+    return chosen.filter(F.col("status") == "rejected").select("path", "label", "reason", "bad_column")
+
+
+def write_report(inputs: LoadInputs, rows: list[dict], root: str) -> DataFrame:
+    """Write a run's report rows and its rejected files under ``<root>/_reports``; return the report."""
+    folder = posixpath.join(root, "_reports", new_version_tag())
+    report = inputs.spark.createDataFrame(rows, REPORT_SCHEMA)
+    report.coalesce(1).write.parquet(posixpath.join(folder, "tables"))
+    rejected_files(inputs).write.parquet(posixpath.join(folder, "rejected_files"))
+    return report
 
 
 def load_all(inputs: LoadInputs, root: str, now: datetime | None = None,
              run_id: str | None = None) -> DataFrame:
-    """Load every layout into ``<root>/<table>`` and return the load report.
+    """Load every layout into ``<root>/<table>``; write and return the load report.
+
+    Loads into the same ``root`` build on each other. A target that was
+    skipped or failed keeps its state: its stored table is published if
+    ``root`` holds no version yet.
 
     With ``run_id``, a target already published by that run is not loaded
     again: its recorded report row is reused, so a rerun after an interrupt
     completes the run without applying any upsert twice.
     """
-    import posixpath
-
     statuses = file_status(inputs)
     rows = []
     for spec in inputs.specs:
@@ -234,6 +257,12 @@ def load_all(inputs: LoadInputs, root: str, now: datetime | None = None,
             if done is not None:
                 rows.append(store.metadata(done)["report"])
                 continue
-        rows.append(load_table(inputs, spec, store, now, statuses[spec.label], run_id))
-    return inputs.spark.createDataFrame(rows, REPORT_SCHEMA)
+        row = load_table(inputs, spec, store, now, statuses[spec.label], run_id)
+        if row["status"] != "loaded" and store.current() is None:
+            try:
+                store.publish(inputs.stored_typed(spec), {"origin": "stored"})
+            except Exception as exc:  # an unreadable stored table stops no other target
+                row.update(status="failed", error=row["error"] or _described(exc))
+        rows.append(row)
+    return write_report(inputs, rows, root)
 

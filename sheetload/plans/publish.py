@@ -44,6 +44,10 @@ class _FS:
         finally:
             out.close()
 
+    def rename(self, old: str, new: str) -> None:
+        if not self.fs.rename(self.path(old), self.path(new)):
+            raise OSError(f"cannot rename {old} to {new}")
+
     def read_text(self, p: str) -> str:
         stream = self.fs.open(self.path(p))
         try:
@@ -97,7 +101,10 @@ class TableStore:
         tag = tag or new_version_tag()
         target = self._dir(tag)
         df.write.mode("errorifexists").parquet(target)
-        self._fs.write_text(posixpath.join(target, MARKER), json.dumps(metadata or {}, default=str))
+        # Written beside its place first: a reader never meets half a marker.
+        marker = posixpath.join(target, MARKER)
+        self._fs.write_text(marker + "_NEW", json.dumps(metadata or {}, default=str))
+        self._fs.rename(marker + "_NEW", marker)
         return tag
 
     def read(self, tag: str | None = None) -> DataFrame:

@@ -17,19 +17,23 @@ from .. import presets
 from ..operators import grid as G
 from ..operators import merge as M
 from ..operators import profile as P
-from ..session import new_work_dir
+from ..session import new_work_dir, run_dir
 from ..sources import landing, tables
-from .loads import (LoadInputs, load_all, load_counts as _counts, load_result,
-                    load_table, now_literal)
+from ..spec import LoadSpec
+from .loads import (DEFAULT_NOW, LoadInputs, load_all, load_counts as _counts, load_result,
+                    load_table, now_literal, write_report)
 from .publish import TableStore
 
 CUSTOMER = presets.DIM_CUSTOMER
 STOCK_IN = presets.STOCK_IN
 STOCK_OUT = presets.STOCK_OUT
+COUNTS_SCHEMA = ("label string, mode string, rows_read bigint, inserted bigint, updated bigint, "
+                 "upserted bigint, unapplied bigint")
 
 
-def _inputs(spark: SparkSession, location: str) -> LoadInputs:
-    return LoadInputs.at(spark, location)
+def _inputs(spark: SparkSession, location: str, *specs: LoadSpec) -> LoadInputs:
+    """Inputs of a job that needs the reports of ``specs`` only, or all reports."""
+    return LoadInputs.at(spark, location, specs=specs or presets.ALL_SPECS)
 
 
 # -- landing and sheet shape -------------------------------------------------
@@ -94,17 +98,17 @@ def drop_total_rows(spark: SparkSession, location: str) -> DataFrame:
 
 def type_columns(spark: SparkSession, location: str) -> DataFrame:
     """Typed customer rows; :func:`type_columns_failures` names refused files."""
-    return _inputs(spark, location).source_rows(CUSTOMER)
+    return _inputs(spark, location, CUSTOMER).source_rows(CUSTOMER)
 
 
 def type_columns_failures(spark: SparkSession, location: str) -> DataFrame:
-    v = _inputs(spark, location).validation
+    v = _inputs(spark, location, CUSTOMER).validation
     return v.filter((F.col("label") == CUSTOMER.label) & (F.col("reason") == "bad_cast")) \
         .select("path", "bad_column")
 
 
 def coerce_dates(spark: SparkSession, location: str) -> DataFrame:
-    rows = _inputs(spark, location).source_rows(STOCK_IN)
+    rows = _inputs(spark, location, STOCK_IN).source_rows(STOCK_IN)
     return rows.select("source_file", "row_no", "order_id", "order_date", "expected_deliver_date",
                        "payment_due_date", "storage_due_date")
 
@@ -112,7 +116,7 @@ def coerce_dates(spark: SparkSession, location: str) -> DataFrame:
 # -- key operators on dim_customer -----------------------------------------------
 
 def _customer(spark: SparkSession, location: str):
-    inputs = _inputs(spark, location)
+    inputs = _inputs(spark, location, CUSTOMER)
     return inputs.source_rows(CUSTOMER), inputs.stored_typed(CUSTOMER)
 
 
@@ -180,19 +184,19 @@ def customer_change_audit(spark: SparkSession, location: str) -> DataFrame:
 # -- other targets ---------------------------------------------------------------
 
 def last_row_per_key(spark: SparkSession, location: str) -> DataFrame:
-    rows = _inputs(spark, location).source_rows(STOCK_IN)
+    rows = _inputs(spark, location, STOCK_IN).source_rows(STOCK_IN)
     return M.last_row_per_key(rows, STOCK_IN.key)
 
 
 def append_rows(spark: SparkSession, location: str) -> DataFrame:
-    inputs = _inputs(spark, location)
+    inputs = _inputs(spark, location, STOCK_IN)
     return M.append_rows(inputs.stored_typed(STOCK_IN), inputs.source_rows(STOCK_IN))
 
 
 def merge_on_conflict(spark: SparkSession, location: str, now: datetime | None = None) -> DataFrame:
     """A one-row-per-key stock snapshot merged on (storage_name, good_code)."""
     spec = presets.STOCK_REMAINING
-    inputs = _inputs(spark, location)
+    inputs = _inputs(spark, location, spec)
     source = inputs.source_rows(spec)
     empty = spark.createDataFrame([], spec.struct_type(with_stamp=True))
     keys = ("storage_name", "good_code")
@@ -202,7 +206,7 @@ def merge_on_conflict(spark: SparkSession, location: str, now: datetime | None =
 
 def _load(spark: SparkSession, location: str, label: str, now: datetime | None = None) -> DataFrame:
     spec = presets.spec_for(label)
-    inputs = _inputs(spark, location)
+    inputs = _inputs(spark, location, spec)
     return load_result(inputs.stored_typed(spec), inputs.source_rows(spec), spec, now)
 
 
@@ -210,9 +214,10 @@ def load_and_publish(spark: SparkSession, location: str, label: str,
                      now: datetime | None = None, root: str | None = None) -> tuple[DataFrame, dict]:
     """Load one target, publish it all-or-nothing, return (table, report row)."""
     spec = presets.spec_for(label)
-    inputs = _inputs(spark, location)
-    store = TableStore(spark, posixpath.join(root or new_work_dir(spark, "load"), spec.target))
+    inputs, root = _inputs(spark, location, spec), root or new_work_dir(spark, "load")
+    store = TableStore(spark, posixpath.join(root, spec.target))
     row = load_table(inputs, spec, store, now)
+    write_report(inputs, [row], root)
     if row["status"] != "loaded":
         raise RuntimeError(f"{label}: {row['status']}: {row['error']}")
     return store.read(), row
@@ -246,13 +251,14 @@ def load_result_of(spark: SparkSession, location: str, label: str, now: datetime
 def load_counts(spark: SparkSession, location: str) -> DataFrame:
     """Per target with accepted files: rows read and how they are routed."""
     inputs = _inputs(spark, location)
-    accepted = {r["label"] for r in inputs.clean.select("label").distinct().collect()}
+    chosen = G.selected_files(inputs.landed, inputs.validation, inputs.specs)
+    accepted = {r["label"] for r in chosen.filter(F.col("status") == "valid").select("label").distinct().collect()}
     parts = [
         _counts(inputs.stored_typed(s), inputs.source_rows(s), s)
         for s in inputs.specs if s.label in accepted
     ]
-    out = parts[0]
-    for p in parts[1:]:
+    out = spark.createDataFrame([], COUNTS_SCHEMA)
+    for p in parts:
         out = out.unionByName(p)
     return out
 
@@ -317,11 +323,16 @@ def load_all_reports(spark: SparkSession, location: str, now: datetime | None =
     return load_all(inputs, root or new_work_dir(spark, "load-all"), now)
 
 
-def resume_load_all(spark: SparkSession, location: str, run_id: str = "resume-demo",
+def resume_load_all(spark: SparkSession, location: str, run_id: str | None = None,
                     now: datetime | None = None, root: str | None = None) -> DataFrame:
-    """Run (or finish) the load of all reports under ``run_id``; idempotent."""
+    """Run (or finish) the load of all reports under ``run_id``; idempotent.
+
+    Without a run id, loads of a location for the same ``now`` are one run.
+    Without ``root``, the tables are in a folder that belongs to the run.
+    """
+    run_id = run_id or f"{now or DEFAULT_NOW:%Y-%m-%dT%H:%M:%S}"
     inputs = LoadInputs.at(spark, location, materialize=True)
-    return load_all(inputs, root or new_work_dir(spark, "load-all"), now, run_id=run_id)
+    return load_all(inputs, root or run_dir(spark, "load-all", location, run_id), now, run_id=run_id)
 
 
 def publish_table(spark: SparkSession, location: str, now: datetime | None = None) -> DataFrame:
@@ -329,7 +340,7 @@ def publish_table(spark: SparkSession, location: str, now: datetime | None = Non
     root = posixpath.join(new_work_dir(spark, "publish"), CUSTOMER.target)
     store = TableStore(spark, root)
     store.publish(tables.stored_table(spark, location, CUSTOMER.label), {"origin": "stored"})
-    inputs = _inputs(spark, location)
+    inputs = _inputs(spark, location, CUSTOMER)
     result = load_result(inputs.stored_typed(CUSTOMER), inputs.source_rows(CUSTOMER), CUSTOMER, now)
     store.publish(result, {"origin": "load"})
     return store.read()
@@ -406,5 +417,5 @@ def load_table_custom_recipe(spark: SparkSession, location: str, now: datetime |
     """
     spec = CUSTOMER
     step = trim_text_columns(spec)
-    inputs = LoadInputs.at(spark, location, recipes={spec.label: step})
+    inputs = LoadInputs.at(spark, location, specs=[spec], recipes={spec.label: step})
     return load_result(step(inputs.stored_typed(spec)), inputs.source_rows(spec), spec, now)

@@ -9,6 +9,7 @@ folder, and it then also registers the folder as the checkpoint directory.
 
 from __future__ import annotations
 
+import hashlib
 import posixpath
 import uuid
 
@@ -38,6 +39,12 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
     return posixpath.join(work_root(spark), f"{purpose}-{uuid.uuid4().hex[:12]}")
 
 
+def run_dir(spark: SparkSession, purpose: str, *identity: str) -> str:
+    """The folder under the work root of the run that ``identity`` names; the same on every call."""
+    digest = hashlib.sha256("\0".join(identity).encode()).hexdigest()[:16]
+    return posixpath.join(work_root(spark), f"{purpose}-{digest}")
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the shared checkpoint folder and cut its lineage.
 
