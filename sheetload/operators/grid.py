@@ -35,12 +35,16 @@ def row_filled() -> Column:
 
 
 def sheet_profile(grid: DataFrame) -> DataFrame:
-    """Shape of each sheet: rows, non-empty rows, last non-empty row, widest row."""
+    """Shape of each sheet: rows, non-empty rows, last non-empty row, widest row.
+
+    A row without a cell list stands for a file that could not be read.
+    """
     return grid.groupBy("source_file").agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_if(row_filled()).alias("non_empty"),
         F.max(F.when(row_filled(), F.col("row_no"))).alias("last_row"),
         F.coalesce(F.max(F.size("cells")), F.lit(0)).cast("int").alias("max_cells"),
+        F.bool_or(F.col("cells").isNull()).alias("unreadable"),
     )
 
 
@@ -128,14 +132,15 @@ def normalize_nulls(df: DataFrame, columns: Sequence[str],
 def cast_failures(cleaned: DataFrame, specs: Sequence[LoadSpec] = presets.ALL_SPECS) -> DataFrame:
     """Cleaned rows holding a non-null cell that fails its declared type.
 
-    Columns: source_file, row_no, bad_column (the first failing column).
-    Each layout checks only its typed columns with its own small,
-    code-generated expression; the per-layout results are unioned.
+    Columns: source_file, row_no, bad_column and bad_value (the first failing
+    cell). Each layout checks only its typed columns with its own small,
+    code-generated expression over its own rows; the results are unioned.
     """
     parts = []
     for spec in specs:
         checks = [
-            F.when(C.cast_fails(col.kind, F.col("cells")[i]), F.lit(col.name))
+            F.when(C.cast_fails(col.kind, F.col("cells")[i]),
+                   F.struct(F.lit(col.name).alias("bad_column"), F.col("cells")[i].alias("bad_value")))
             for i, col in enumerate(spec.columns)
             if col.kind in (LONG, DECIMAL, TIMESTAMP)
         ]
@@ -143,11 +148,12 @@ def cast_failures(cleaned: DataFrame, specs: Sequence[LoadSpec] = presets.ALL_SP
             continue
         parts.append(
             cleaned.filter(F.col("label") == F.lit(spec.label))
-            .select("source_file", "row_no", F.coalesce(*checks).alias("bad_column"))
-            .filter(F.col("bad_column").isNotNull())
+            .select("source_file", "row_no", F.coalesce(*checks).alias("bad"))
+            .filter(F.col("bad").isNotNull())
+            .select("source_file", "row_no", "bad.*")
         )
     if not parts:
-        return cleaned.sparkSession.createDataFrame([], "source_file string, row_no bigint, bad_column string")
+        return cleaned.sparkSession.createDataFrame([], "source_file string, row_no bigint, bad_column string, bad_value string")
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -159,7 +165,7 @@ def file_facts(grid: DataFrame, landed: DataFrame,
     """One row per listed report file that has sheet rows: its layout and shape.
 
     Columns: source_file, name, label, header_rows, footer_rows, width,
-    folder, modified, rows, non_empty, last_row, max_cells. Small (one row
+    folder, modified, rows, non_empty, last_row, max_cells, unreadable. Small (one row
     per file), so it is computed once per run and joined back to the rows.
     """
     files = landing.report_files(landed, specs).select(
@@ -209,9 +215,10 @@ def validate_report_files(grid: DataFrame, landed: DataFrame,
                           facts: DataFrame | None = None) -> DataFrame:
     """Mark each listed report file valid or rejected, with the reason.
 
-    Reasons, in order: ``empty`` (no non-empty cell), ``too_narrow`` (widest
-    row, titles included, narrower than the layout), ``bad_cast`` (a cleaned
-    cell fails its declared type; ``bad_column`` names the first). ``rows``
+    Reasons, in order: ``unreadable`` (no workbook), ``empty`` (no non-empty
+    cell), ``too_narrow`` (widest row, titles included, narrower than the
+    layout), ``bad_cast`` (a cleaned cell fails its declared type;
+    ``bad_row``, ``bad_column`` and ``bad_value`` name the first). ``rows``
     counts the cleaned rows of a valid file.
     """
     if facts is None:
@@ -220,14 +227,14 @@ def validate_report_files(grid: DataFrame, landed: DataFrame,
         cleaned = cleaned_rows(grid, landed, specs, facts)
     counts = cleaned.groupBy("source_file").agg(F.count(F.lit(1)).alias("clean_rows"))
     bad = cast_failures(cleaned, specs).groupBy("source_file").agg(
-        F.count(F.lit(1)).alias("bad_rows"),
-        F.min_by("bad_column", F.col("row_no")).alias("bad_column"),
+        F.min(F.struct(F.col("row_no").alias("bad_row"), "bad_column", "bad_value")).alias("bad"),
     )
     out = facts.join(counts, "source_file", "left").join(bad, "source_file", "left")
     reason = (
-        F.when(F.col("non_empty") == 0, F.lit("empty"))
+        F.when(F.col("unreadable"), F.lit("unreadable"))
+        .when(F.col("non_empty") == 0, F.lit("empty"))
         .when(F.col("max_cells") < F.col("width"), F.lit("too_narrow"))
-        .when(F.coalesce(F.col("bad_rows"), F.lit(0)) > 0, F.lit("bad_cast"))
+        .when(F.col("bad").isNotNull(), F.lit("bad_cast"))
     )
     return (
         out.withColumn("reason", reason)
@@ -237,7 +244,8 @@ def validate_report_files(grid: DataFrame, landed: DataFrame,
             "reason",
             F.when(F.col("reason").isNull(), F.coalesce(F.col("clean_rows"), F.lit(0)))
             .cast("bigint").alias("rows"),
-            F.when(F.col("reason") == F.lit("bad_cast"), F.col("bad_column")).alias("bad_column"),
+            *[F.when(F.col("reason") == F.lit("bad_cast"), F.col(f"bad.{c}")).alias(c)
+              for c in ("bad_row", "bad_column", "bad_value")],
             "label", "folder", "modified",
         )
     )

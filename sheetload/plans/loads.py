@@ -15,13 +15,12 @@ from dataclasses import dataclass, field
 from datetime import datetime, timezone
 from functools import cached_property
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from .. import presets
 from ..operators import grid as G
 from ..operators import merge as M
-from ..session import cut_lineage
+from ..session import written
 from ..sources import landing, tables
 from ..spec import LoadSpec
 from .publish import TableStore, new_version_tag
@@ -46,8 +45,8 @@ class LoadInputs:
 
     ``grid`` and ``landed`` are the sheet grid and landing listing; ``stored``
     returns a target's stored table. The cleaned rows of every listed report
-    file are computed once (and, with ``materialize``, written to the shared
-    checkpoint folder) and reused for validation and for all targets.
+    file are computed once and written to the shared work folder by report,
+    so validation and each target read their own part.
     """
 
     spark: SparkSession
@@ -55,8 +54,6 @@ class LoadInputs:
     landed: DataFrame
     stored: Callable[[str], DataFrame]
     specs: Sequence[LoadSpec] = presets.ALL_SPECS
-    materialize: bool = False
-    persist: bool = True
     recipes: dict = field(default_factory=dict)
 
     @classmethod
@@ -72,33 +69,21 @@ class LoadInputs:
     @cached_property
     def facts(self) -> DataFrame:
         """Layout and shape of every listed report file (one row per file)."""
-        return self._keep(G.file_facts(self.grid, self.landed, self.specs))
+        return written(G.file_facts(self.grid, self.landed, self.specs), "file-facts")
 
     @cached_property
     def cleaned(self) -> DataFrame:
-        return self._keep(G.cleaned_rows(self.grid, self.landed, self.specs, self.facts))
+        return written(G.cleaned_rows(self.grid, self.landed, self.specs, self.facts), "cleaned", "label")
 
     @cached_property
     def validation(self) -> DataFrame:
-        return self._keep(G.validate_report_files(self.grid, self.landed, self.specs,
-                                                  self.cleaned, self.facts))
+        return written(G.validate_report_files(self.grid, self.landed, self.specs, self.cleaned, self.facts),
+                       "validation")
 
     @cached_property
     def clean(self) -> DataFrame:
         return G.clean_report_grid(self.grid, self.landed, self.specs, self.cleaned, self.validation)
 
-    def _keep(self, df: DataFrame) -> DataFrame:
-        """Reuse an intermediate across the run's many branches.
-
-        ``materialize`` writes it to the shared checkpoint folder (lineage
-        cut, survives lost executors); otherwise it is persisted, and
-        recomputed from lineage if an executor holding it is lost. Disk only,
-        so a long session running many jobs does not fill the heap.
-        """
-        if self.materialize:
-            return cut_lineage(df)
-        return df.persist(StorageLevel.DISK_ONLY) if self.persist else df
-
     def source_rows(self, spec: LoadSpec, lineage: bool = True) -> DataFrame:
         """Typed incoming rows of a layout, from its selected, valid files."""
         rows = G.typed_rows(self.clean, spec, lineage=True)
@@ -221,18 +206,45 @@ def _described(exc: Exception) -> str:
     return f"{type(exc).__name__}: {str(exc).splitlines()[0] if str(exc) else ''}"[:500]
 
 
-def rejected_files(inputs: LoadInputs) -> DataFrame:
-    """Files the load selected but refused: path, label, reason and the first column that does not cast."""
-    chosen = G.selected_files(inputs.landed, inputs.validation, inputs.specs)
-    return chosen.filter(F.col("status") == "rejected").select("path", "label", "reason", "bad_column")
+def file_report(inputs: LoadInputs) -> DataFrame:
+    """What became of every listed file, one row each.
+
+    ``outcome`` is ``ignored`` for a file that is no known report,
+    ``superseded`` if its folder has a newer file of the same name, else
+    ``rejected`` or ``loaded``. ``reason`` says what is wrong with a file,
+    superseded ones included: ``no_rows`` without any sheet row, else the
+    reason of :func:`~sheetload.operators.grid.validate_report_files`. For
+    ``bad_cast`` the first cell that does not fit its type is named. ``rows``
+    counts the clean rows of a loaded file.
+    """
+    names = landing.layouts(inputs.spark, inputs.specs).select("name", "label")
+    picked = landing.source_manifest(inputs.landed, inputs.specs).filter(F.col("status") == "present")
+    verdicts = inputs.validation.select("path", "status", "reason", "bad_row", "bad_column", "bad_value", "rows")
+    files = (
+        landing.logical_files(inputs.landed).select("path", "name")
+        .join(F.broadcast(names), "name", "left")
+        .join(picked.select("path", F.lit(True).alias("picked")), "path", "left")
+        .join(verdicts, "path", "left")
+    )
+    reason = F.when(F.col("label").isNotNull() & F.col("status").isNull(), F.lit("no_rows")).otherwise(F.col("reason"))
+    outcome = (
+        F.when(F.col("label").isNull(), F.lit("ignored"))
+        .when(F.col("picked").isNull(), F.lit("superseded"))
+        .when(reason.isNotNull(), F.lit("rejected"))
+        .otherwise(F.lit("loaded"))
+    )
+    return files.select(
+        "path", "label", outcome.alias("outcome"), reason.alias("reason"), "bad_row", "bad_column", "bad_value",
+        F.when(outcome == "loaded", F.col("rows")).alias("rows"),
+    )
 
 
 def write_report(inputs: LoadInputs, rows: list[dict], root: str) -> DataFrame:
-    """Write a run's report rows and its rejected files under ``<root>/_reports``; return the report."""
+    """Write a run's report rows and its file report under ``<root>/_reports``; return the report."""
     folder = posixpath.join(root, "_reports", new_version_tag())
     report = inputs.spark.createDataFrame(rows, REPORT_SCHEMA)
     report.coalesce(1).write.parquet(posixpath.join(folder, "tables"))
-    rejected_files(inputs).write.parquet(posixpath.join(folder, "rejected_files"))
+    file_report(inputs).write.parquet(posixpath.join(folder, "files"))
     return report
 
 

@@ -9,7 +9,8 @@ that load publish their tables under the session's shared work folder.
 from __future__ import annotations
 
 import posixpath
-from datetime import datetime
+from collections.abc import Callable, Sequence
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
@@ -17,10 +18,10 @@ from .. import presets
 from ..operators import grid as G
 from ..operators import merge as M
 from ..operators import profile as P
-from ..session import new_work_dir, run_dir
-from ..sources import landing, tables
+from ..session import new_work_dir, run_dir, written
+from ..sources import landing, tables, xlsx
 from ..spec import LoadSpec
-from .loads import (DEFAULT_NOW, LoadInputs, load_all, load_counts as _counts, load_result,
+from .loads import (DEFAULT_NOW, LoadInputs, file_report, load_all, load_counts as _counts, load_result,
                     load_table, now_literal, write_report)
 from .publish import TableStore
 
@@ -319,7 +320,7 @@ def approx_distinct_target_keys(spark: SparkSession, location: str) -> DataFrame
 
 def load_all_reports(spark: SparkSession, location: str, now: datetime | None = None,
                      root: str | None = None) -> DataFrame:
-    inputs = LoadInputs.at(spark, location, materialize=True)
+    inputs = LoadInputs.at(spark, location)
     return load_all(inputs, root or new_work_dir(spark, "load-all"), now)
 
 
@@ -331,10 +332,38 @@ def resume_load_all(spark: SparkSession, location: str, run_id: str | None = Non
     Without ``root``, the tables are in a folder that belongs to the run.
     """
     run_id = run_id or f"{now or DEFAULT_NOW:%Y-%m-%dT%H:%M:%S}"
-    inputs = LoadInputs.at(spark, location, materialize=True)
+    inputs = LoadInputs.at(spark, location)
     return load_all(inputs, root or run_dir(spark, "load-all", location, run_id), now, run_id=run_id)
 
 
+def load_workbooks(files: DataFrame, stored: Callable[[str], DataFrame], root: str, now: datetime | None = None,
+                   specs: Sequence[LoadSpec] = presets.ALL_SPECS) -> DataFrame:
+    """Load the workbooks ``files(path, name, modified, content)`` into the tables of ``specs`` under ``root``.
+
+    Only the newest file of each report and folder is decoded; lock files and
+    other names are passed over. A file that is no workbook is rejected and
+    stops no other. Returns the load report.
+    """
+    listing = files.select("path", "name", "modified")
+    chosen = landing.source_manifest(listing, specs).filter(F.col("status") == "present").select("path")
+    grid = xlsx.workbook_grid(files.select("path", "content").join(chosen, "path").repartition("path"), strict=False)
+    return load_all(LoadInputs(files.sparkSession, written(grid, "sheets"), listing, stored, specs), root, now)
+
+
+def load_workbook_folder(spark: SparkSession, location: str, root: str | None = None,
+                         now: datetime = datetime(2026, 7, 8, tzinfo=timezone.utc)) -> DataFrame:
+    """Load the landing folder held in ``workbooks`` into all ten tables; return stock_in."""
+    root = root or new_work_dir(spark, "load-folder")
+    load_workbooks(tables.read_table(spark, location, "workbooks"),
+                   lambda label: tables.stored_table(spark, location, label), root, now)
+    return TableStore(spark, posixpath.join(root, STOCK_IN.target)).read()
+
+
+def load_file_report(spark: SparkSession, location: str) -> DataFrame:
+    """What became of every landed file: loaded, rejected and why, superseded or ignored."""
+    return file_report(_inputs(spark, location))
+
+
 def publish_table(spark: SparkSession, location: str, now: datetime | None = None) -> DataFrame:
     """Publish a new dim_customer version beside the stored one; read it back."""
     root = posixpath.join(new_work_dir(spark, "publish"), CUSTOMER.target)

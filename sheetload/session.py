@@ -45,6 +45,17 @@ def run_dir(spark: SparkSession, purpose: str, *identity: str) -> str:
     return posixpath.join(work_root(spark), f"{purpose}-{digest}")
 
 
+def written(df: DataFrame, purpose: str, *partition_by: str) -> DataFrame:
+    """``df`` written to a fresh folder under the work root and read back.
+
+    Later readers get only the columns and, with ``partition_by``, the
+    partitions that they ask for.
+    """
+    path = new_work_dir(df.sparkSession, purpose)
+    df.write.partitionBy(*partition_by).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the shared checkpoint folder and cut its lineage.
 

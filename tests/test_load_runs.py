@@ -66,8 +66,8 @@ def test_rejected_files_are_written_with_their_reasons(spark, scratch):
                      lambda label: spark.createDataFrame([], presets.STOCK_IN.struct_type()))
     report = load_all(inputs, scratch).first()
     assert (report["status"], report["rejected"]) == ("failed", 1)
-    written = spark.read.parquet(os.path.join(scratch, "_reports", "*", "rejected_files")).collect()
-    assert [(r["path"], r["reason"]) for r in written] == [("l/2026-01-01/stock_in.xlsx", "too_narrow")]
+    written = spark.read.parquet(os.path.join(scratch, "_reports", "*", "files")).collect()
+    assert [(r["path"], r["outcome"], r["reason"]) for r in written] == [("l/2026-01-01/stock_in.xlsx", "rejected", "too_narrow")]
     assert TableStore(spark, os.path.join(scratch, "stock_in")).read().count() == 0
 
 
