@@ -129,35 +129,26 @@ def normalize_nulls(df: DataFrame, columns: Sequence[str],
     return df.withColumns({c: C.null_missing(F.col(c), tokens) for c in columns})
 
 
-def cast_failures(cleaned: DataFrame, specs: Sequence[LoadSpec] = presets.ALL_SPECS) -> DataFrame:
-    """Cleaned rows holding a non-null cell that fails its declared type.
+def with_bad_cell(cleaned: DataFrame, specs: Sequence[LoadSpec] = presets.ALL_SPECS) -> DataFrame:
+    """``cleaned`` with ``bad``: the row's first non-null cell that fails its declared type, or null.
 
-    Columns: source_file, row_no, bad_column and bad_value (the first failing
-    cell). Each layout checks only its typed columns with its own small,
-    code-generated expression over its own rows; the results are unioned.
+    ``bad`` holds ``bad_row``, ``bad_column`` and ``bad_value``. Layouts that
+    declare the same type at a position share its check, so the rows of all
+    reports are checked in one pass.
     """
-    parts = []
+    typed: dict[tuple[int, str], list[str]] = {}
     for spec in specs:
-        checks = [
-            F.when(C.cast_fails(col.kind, F.col("cells")[i]),
-                   F.struct(F.lit(col.name).alias("bad_column"), F.col("cells")[i].alias("bad_value")))
-            for i, col in enumerate(spec.columns)
-            if col.kind in (LONG, DECIMAL, TIMESTAMP)
-        ]
-        if not checks:
-            continue
-        parts.append(
-            cleaned.filter(F.col("label") == F.lit(spec.label))
-            .select("source_file", "row_no", F.coalesce(*checks).alias("bad"))
-            .filter(F.col("bad").isNotNull())
-            .select("source_file", "row_no", "bad.*")
-        )
-    if not parts:
-        return cleaned.sparkSession.createDataFrame([], "source_file string, row_no bigint, bad_column string, bad_value string")
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        for i, col in enumerate(spec.columns):
+            if col.kind in (LONG, DECIMAL, TIMESTAMP):
+                typed.setdefault((i, col.kind), []).append(spec.label)
+    place = F.coalesce(F.lit(None).cast("int"), *[
+        F.when(F.col("label").isin(labels) & C.cast_fails(kind, F.get(F.col("cells"), F.lit(i))), F.lit(i))
+        for (i, kind), labels in sorted(typed.items())
+    ])
+    at = F.col("bad_place")
+    name = F.coalesce(*[F.when(F.col("label") == s.label, F.get(F.array(*map(F.lit, s.names)), at)) for s in specs])
+    bad = F.struct(F.col("row_no").alias("bad_row"), name.alias("bad_column"), F.get(F.col("cells"), at).alias("bad_value"))
+    return cleaned.withColumn("bad_place", place).withColumn("bad", F.when(at.isNotNull(), bad)).drop("bad_place")
 
 
 def file_facts(grid: DataFrame, landed: DataFrame,
@@ -225,11 +216,9 @@ def validate_report_files(grid: DataFrame, landed: DataFrame,
         facts = file_facts(grid, landed, specs)
     if cleaned is None:
         cleaned = cleaned_rows(grid, landed, specs, facts)
-    counts = cleaned.groupBy("source_file").agg(F.count(F.lit(1)).alias("clean_rows"))
-    bad = cast_failures(cleaned, specs).groupBy("source_file").agg(
-        F.min(F.struct(F.col("row_no").alias("bad_row"), "bad_column", "bad_value")).alias("bad"),
-    )
-    out = facts.join(counts, "source_file", "left").join(bad, "source_file", "left")
+    checked = with_bad_cell(cleaned, specs).groupBy("source_file").agg(
+        F.count(F.lit(1)).alias("clean_rows"), F.min("bad").alias("bad"))
+    out = facts.join(checked, "source_file", "left")
     reason = (
         F.when(F.col("unreadable"), F.lit("unreadable"))
         .when(F.col("non_empty") == 0, F.lit("empty"))

@@ -190,7 +190,8 @@ def load_table(inputs: LoadInputs, spec: LoadSpec, store: TableStore, now: datet
         return _report_row(spec, "failed", None, 0, status["rejected"],
                            "all selected files were rejected")
     try:
-        source = inputs.source_rows(spec)
+        # Written, as routing, counting and merging each read the typed rows.
+        source = written(inputs.source_rows(spec), "incoming")
         target = inputs.stored_typed(spec, store)
         result = load_result(target, source, spec, now)
         counts = load_counts(target, source, spec).first().asDict()
