@@ -2,8 +2,9 @@
 
 Each paragraph gives points for its length and commas to the elements that
 hold it, fewer the further up. An element's points are discounted by the
-share of its text that is links. The best element and the siblings that
-score well beside it are the article.
+share of its text that is links. The best element tells where the article is:
+all text of the ``article`` or ``main`` around it counts, whatever its score.
+Without such an element, the article reaches up as far as links stay few.
 """
 
 from __future__ import annotations
@@ -36,6 +37,8 @@ _FURNITURE = {"ad", "ads", "advert", "adverts", "advertisement", "alert", "banne
               "sponsor", "sponsored", "subscribe", "toolbar", "widget"}
 #: Points that an element has before its paragraphs count.
 _START = {"article": 25, "main": 15, "div": 5, "section": 5, "pre": 3, "td": 3, "blockquote": 3, "ol": -3, "ul": -3, "dl": -3}
+#: Elements that belong to the article beside them at any length.
+_BESIDE = {"article", "main", "p", "h1", "h2", "h3", "h4", "h5", "h6"}
 
 
 def _is_furniture(tag: str, attributes: str, inside: bool) -> bool:
@@ -100,6 +103,7 @@ def main_text(page: str | None) -> str:
     for i in range(1, n):
         block[i] = block[tree.parents[i]] if tree.tags[i] in _INLINE else i
     linked, length, points = [0] * n, [0] * n, [0.0] * n
+    links = [int(tag == "a") for tag in tree.tags]
     in_link = [False] * n
     for i in range(1, n):
         in_link[i] = in_link[tree.parents[i]] or tree.tags[i] == "a"
@@ -115,6 +119,7 @@ def main_text(page: str | None) -> str:
     for i in range(n - 1, 0, -1):
         length[tree.parents[i]] += length[i]
         linked[tree.parents[i]] += linked[i]
+        links[tree.parents[i]] += links[i]
     for i, texts in blocks.items():
         size, commas = sum(map(len, texts)), sum(t.count(",") + t.count("、") + t.count("，") for t in texts)
         given, up, step = 1 + commas + size / 100, i if tree.tags[i] in ("div", "td", "article", "main", "body") else tree.parents[i], 0
@@ -125,11 +130,20 @@ def main_text(page: str | None) -> str:
         return ""
     score = [(p + _START.get(t, 0)) * (1 - k / s) if p and s else 0.0 for p, t, k, s in zip(points, tree.tags, linked, length)]
     best = max(range(n), key=lambda i: (score[i], -i))
+    path = [best]
+    while tree.parents[path[-1]] >= 0:
+        path.append(tree.parents[path[-1]])
+    marked = [i for i in path if tree.tags[i] in ("article", "main")]
+    top = marked[-1] if marked else next((i for i in reversed(path) if linked[i] < 0.25 * length[i]), best)
+    above = set() if marked else set(path[1:])
     keep = [False] * n
     for i in range(n):
-        beside = i == best or tree.parents[i] == tree.parents[best] >= 0 and (
-            score[i] >= max(10.0, 0.2 * score[best]) or tree.tags[i] in ("p", "h1", "h2") and length[i] and linked[i] < 0.25 * length[i])
-        keep[i] = beside or i > 0 and keep[tree.parents[i]]
+        up = tree.parents[i]
+        beside = i == top or up == tree.parents[top] >= 0 and (
+            score[i] >= max(10.0, 0.2 * score[best]) or tree.tags[i] in _BESIDE and length[i] and linked[i] < 0.25 * length[i])
+        # Several links and hardly any other text, outside the best element: a menu without a name.
+        menu = up in above and i not in above and i != best and links[i] > 2 and linked[i] > 0.8 * length[i]
+        keep[i] = beside or up >= 0 and keep[up] and not menu
     parts, last = [], -1
     for i, text in runs:
         if keep[i]:

@@ -3,6 +3,7 @@
 import base64
 import os
 import random
+import re
 import zlib
 from itertools import combinations
 from pathlib import Path
@@ -216,6 +217,18 @@ def test_main_text(page, text):
     assert articles.main_text(page) == text
 
 
+@pytest.mark.parametrize("around", ["<article>{}</article>", "<main><div>{}</div></main>", "<div>{}</div>", "{}"])
+def test_main_text_keeps_short_parts_beside_long_ones(around):
+    long = "".join(f"<p>{some_text(i, 30)}, so, it goes.</p>" for i in range(40))
+    parts = ["<h1>Title</h1>", f"<div>{long}</div>", "<h3>Next</h3>", "<section><p>Short.</p></section>", "<ul><li>One<li>Two</ul>",
+             "<table><tr><td>Cell</table>"]
+    if "article" in around:
+        parts[0] = f"<header>{parts[0]}</header>"
+    menu = "<div><a href=a>Home</a> <a href=b>News</a> <a href=c>Contact</a></div>"
+    page = f"<html><body>{menu}{around.format(''.join(parts))}<footer>End</footer></body></html>"
+    assert articles.main_text(page) == " ".join(re.sub("<[^>]*>", " ", "".join(parts)).split())
+
+
 def test_languages_are_learned_from_labels(spark):
     """Made-up languages: syllables that differ by code."""
     parts = {"es": "cion dad mente ar", "fr": "eau tion ment oux", "de": "sch ung keit ich", "xx": "qap zim wok"}
