@@ -24,6 +24,8 @@ _GEAR = np.random.default_rng(1).integers(0, 1 << 32, 256, dtype=np.uint32)
 _SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 #: A cut is the smallest hash among this many possible cuts on either side.
 REACH = 4
+#: Where a phrase of up to ``REACH`` words repeats, no hash is the smallest; turns of it with so many words make a chunk then.
+TURNS = 12
 #: Beyond so many bytes without white space, cuts may fall between any two characters.
 LONG_WORD = 64
 #: Repeated runs of fewer words than this stay.
@@ -50,9 +52,22 @@ def cut_points(data: np.ndarray) -> np.ndarray:
     spots = np.flatnonzero(possible)
     value = gear_hash(data)[spots - 1].astype(np.int64)
     padded = np.pad(value, REACH, constant_values=1 << 33)
-    least = np.ones(len(spots), bool)
+    least, tied = np.ones(len(spots), bool), np.zeros(len(spots), bool)
     for k in range(1, REACH + 1):
-        least &= (value < padded[REACH - k: len(padded) - REACH - k]) & (value <= padded[REACH + k: len(padded) - REACH + k])
+        left = padded[REACH - k: len(padded) - REACH - k]
+        least &= (value <= left) & (value <= padded[REACH + k: len(padded) - REACH + k])
+        tied |= value == left
+    turns = np.flatnonzero(least & tied)
+    least &= ~tied
+    if len(turns):
+        # The first and last turn of a run are cuts too: what lies around it does not depend on the count.
+        step = np.diff(turns)
+        starts = np.concatenate(([0], np.flatnonzero((step > REACH) | (np.diff(value[turns]) != 0)) + 1))
+        sizes = np.diff(np.append(starts, len(turns)))
+        count = np.arange(len(turns)) - np.repeat(starts, sizes)
+        most = np.repeat(-(-TURNS // np.minimum(np.append(step, REACH), REACH)[starts]), sizes)
+        size = np.repeat(sizes, sizes)
+        least[turns[(size > most) & ((count % most == 0) | (count == size - 1))]] = True
     return spots[least]
 
 

@@ -161,6 +161,16 @@ def test_repeated_passages_are_cut_from_later_documents(spark):
     assert passages.repeated_passages(docs.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("phrase", ["tick", "n/a 0", "one two three", "internationalization internationalization x", "- - yes no"])
+def test_passages_that_repeat_a_phrase_are_found(spark, phrase):
+    """Made-up table filler between texts that differ."""
+    passage = " ".join([phrase] * 60)
+    rows = [(i, f"{some_text(i, 50)} {passage} {some_text(-i, 50)}") for i in (1, 2)]
+    found, = passages.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert (found.doc_id, found.first_doc_id) == (2, 1)
+    assert rows[1][1][found.start: found.end] in passage and found.end - found.start > 0.6 * len(passage)
+
+
 def test_shards_are_even_and_stable(spark):
     names = [f"s{i}" for i in range(10)]
     table, less = shards.slot_table(names, 10007), shards.slot_table(names[:-1], 10007)
