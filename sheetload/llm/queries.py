@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ..session import new_work_dir
 from ..sources.tables import read_table
-from . import articles, bpe, exact, languages, packing, passages, shards, simhash, token_files
+from . import articles, bpe, exact, languages, packing, passages, secrets, shards, simhash, token_files, whitening
 
 #: Words in a SimHash shingle, and differing bits up to which fingerprints link.
 SHINGLE, MAX_BITS = 4, 4
@@ -24,6 +24,8 @@ SHARDS = [f"shard-{i:03}" for i in range(256)]
 SEQUENCE_WORDS = 2048
 #: The id that ends a document in token files.
 END_ID = 2
+#: Components that embeddings are whitened to, and the grid that their entries are rounded down to.
+COMPONENTS, STEPS_A_UNIT, OFFSET = 16, 64, 1_000_000
 
 
 def near_duplicate_groups(spark: SparkSession, location: str) -> DataFrame:
@@ -93,3 +95,30 @@ def token_file_contents(spark: SparkSession, location: str, tokenizers: str | No
     token_files.write_token_files(read_table(spark, location, "documents"), tokenizer, END_ID, path)
     return token_files.read_token_files(
         spark, path, (F.length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
+
+
+def document_secrets(spark: SparkSession, location: str) -> DataFrame:
+    """How many secrets of each form every document holds, and where all of them are."""
+
+    def of(kinds: list[str]) -> Column:
+        return F.filter("secrets", lambda s: s.kind.isin(kinds))
+
+    def places(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+
+    found = secrets.with_secrets(read_table(spark, location, "documents"))
+    counts = [F.size(of([kind])).cast("long").alias(f"n_{kind}") for kind in secrets.BASE]
+    return found.select("doc_id", *counts, F.sha2(places(of(secrets.BASE)), 256).alias("base_sha256"), places(F.col("secrets")).alias("spans"))
+
+
+def whitened_embeddings(spark: SparkSession, location: str) -> DataFrame:
+    """Every usable embedding on the strongest components of all distinct ones, one row for each component."""
+    entries = F.when(whitening.usable(F.col("embedding")), F.transform(
+        "embedding", lambda c: F.floor(c.cast("double") * STEPS_A_UNIT) + OFFSET))
+    rows, model = whitening.whiten(read_table(spark, location, "embeddings").select("vec_id", entries.alias("vector")), COMPONENTS)
+    n, sums = F.lit(model.count).cast("long"), F.array(*map(F.lit, model.sums)).cast("array<long>")
+    far = F.aggregate(F.zip_with("vector", sums, lambda x, s: (n * x - s) * (n * x - s)), F.lit(0).cast("long"), lambda a, b: a + b)
+    explained = F.array(*(F.lit(float(e / model.trace)) for e in model.variances)).cast("array<double>")
+    return rows.select("vec_id", far.alias("deviation"), F.posexplode("whitened").alias("at", "whitened")).select(
+        "vec_id", (F.col("at") + 1).alias("component"), n.alias("n"), "deviation", "whitened",
+        F.get(explained, F.col("at")).alias("explained"), F.lit(model.identity_error).alias("identity_error"))
