@@ -16,6 +16,7 @@ from __future__ import annotations
 import json
 import re
 import sys
+from decimal import Context, Decimal, Inexact, InvalidOperation
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -92,3 +93,77 @@ def json_shape(bodies: pd.Series) -> pd.DataFrame:
 def has_top_level_key(keys: Column, key: str) -> Column:
     """True when an object body has a top-level member named exactly ``key``."""
     return F.coalesce(F.array_contains(keys, F.lit(key)), F.lit(False))
+
+
+# A list page holds its items in a member of the body's object.
+ITEM_TYPE = T.ArrayType(T.StructType([
+    T.StructField("position", T.LongType()),
+    T.StructField("code", T.StringType()), T.StructField("name", T.StringType()),
+    T.StructField("balance", T.DecimalType(20, 4)),
+]))
+# Brackets open around a member of an item; what lies deeper is no part of a record.
+_ITEM_DEPTH = 3
+_EXACT = Context(prec=20, traps=[Inexact, InvalidOperation])
+_PLACES = Decimal("0.0001")
+
+
+class _Number(str):
+    """A number as it is written, so that no digit is lost and no length is too much."""
+
+
+def _shallow(text, depth=_ITEM_DEPTH):
+    """``text`` with every array and object below ``depth`` as null."""
+    parts, open_, at = [], 0, 0
+    while part := _PART.match(text, at):
+        at = part.end()
+        open_ += part[1] in ("[", "{") if part[1] else 0
+        if open_ <= depth:
+            parts.append(part[0])
+        elif part[1] in ("]", "}") and open_ == depth + 1:
+            parts.append("null")
+        open_ -= part[1] in ("]", "}") if part[1] else 0
+    return "".join(parts)
+
+
+def _string(value):
+    if not isinstance(value, str) or isinstance(value, _Number):
+        return None
+    # Half a surrogate pair is no character; such a name keeps a mark in its place.
+    return value.encode("utf-16-le", "surrogatepass").decode("utf-16-le", "replace")
+
+
+def _exact_decimal(value):
+    """The number as decimal(20,4), or None if that type can't hold it exactly."""
+    if not isinstance(value, _Number):
+        return None
+    try:
+        return Decimal(value).quantize(_PLACES, context=_EXACT)
+    except (Inexact, InvalidOperation):
+        return None
+
+
+def _items(text):
+    parse = json.JSONDecoder(parse_int=_Number, parse_float=_Number, parse_constant=lambda _: None).decode
+    try:
+        value = parse(text)
+    except RecursionError:
+        value = parse(_shallow(text))
+    except (TypeError, ValueError):
+        return None
+    items = value.get("items") if isinstance(value, dict) else None
+    if not isinstance(items, list):
+        return None
+    return [(i, _string(x.get("code")), _string(x.get("name")), _exact_decimal(x.get("balance")))
+            for i, x in enumerate(items, 1) if isinstance(x, dict)]
+
+
+@F.pandas_udf(ITEM_TYPE)
+def list_items(bodies: pd.Series) -> pd.Series:
+    """The objects in the array ``items`` of an object body, with their place in it; null for any other body.
+
+    Of a name given twice in one object the last counts. ``code`` and ``name``
+    are null unless they are strings, ``balance`` unless it is a number that
+    its type holds exactly.
+    """
+    names = ITEM_TYPE.elementType.names
+    return pd.Series([None if (found := _items(text)) is None else [dict(zip(names, x)) for x in found] for text in bodies], dtype=object)

@@ -23,6 +23,12 @@ def endpoint(url: Column) -> Column:
     return F.substring_index(url, "?", 1)
 
 
+def resource(url: Column) -> Column:
+    """The last segment of the URL's path, before any ``?`` or ``#``; empty if the path ends with a slash."""
+    path = F.regexp_replace(F.regexp_extract(url, "^[^?#]*", 0), "^[A-Za-z][A-Za-z0-9+.-]*://[^/]*", "")
+    return F.substring_index(path, "/", -1)
+
+
 def utc_wall_clock(ts: Column) -> Column:
     """An instant as UTC wall-clock time, whatever the session time zone."""
     return F.convert_timezone(F.current_timezone(), F.lit("UTC"), ts)

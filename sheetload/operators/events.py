@@ -3,9 +3,8 @@
 Input rows follow the capture schema ``event_id, ts, kind, method, url,
 payload, status, body``. A redelivered event repeats its ``event_id`` with
 identical values, so "one row per event" is a ``dropDuplicates`` on
-``event_id`` (a partially aggregated shuffle). Every operator here also
-works on a streaming DataFrame; the streaming jobs deduplicate against what
-they already wrote instead.
+``event_id`` (a partially aggregated shuffle). Bodies are judged or measured
+before that and do not take part in it.
 """
 
 from __future__ import annotations
@@ -22,47 +21,51 @@ DELIVERY_BLOCK_ROWS = 1 << 20
 
 
 def distinct_events(events: DataFrame) -> DataFrame:
+    """One row per event. Drop what isn't needed before, as the rest is shuffled."""
     return events.dropDuplicates(["event_id"])
 
 
-def api_requests(events: DataFrame, dedup: bool = True) -> DataFrame:
-    rows = events.filter((F.col("kind") == "request") & U.is_api_url(F.col("url")))
-    return distinct_events(rows) if dedup else rows
+def api_requests(events: DataFrame) -> DataFrame:
+    """API requests as they were delivered, so a redelivered one comes again."""
+    return events.filter((F.col("kind") == "request") & U.is_api_url(F.col("url")))
 
 
-def api_responses(events: DataFrame, dedup: bool = True) -> DataFrame:
-    """API responses (any status) with their body's JSON shape."""
+def api_responses(events: DataFrame) -> DataFrame:
+    """API responses (any status) as they were delivered, with their body's JSON shape."""
     rows = events.filter((F.col("kind") == "response") & U.is_api_url(F.col("url")))
-    if dedup:
-        rows = distinct_events(rows)
     return rows.withColumn("shape", J.json_shape(F.col("body")))
 
 
-def accepted_responses(events: DataFrame, dedup: bool = True) -> DataFrame:
-    """API responses whose body is one complete JSON value."""
-    return api_responses(events, dedup).filter(F.col("shape.accepted"))
+def accepted_responses(events: DataFrame) -> DataFrame:
+    """API responses whose body is one complete JSON value, as they were delivered."""
+    return api_responses(events).filter(F.col("shape.accepted"))
 
 
-def request_log(events: DataFrame, dedup: bool = True) -> DataFrame:
+def request_records(requests: DataFrame) -> DataFrame:
     """Request log records: event_id, timestamp (UTC text), method, url, payload."""
-    return api_requests(events, dedup).select(
-        "event_id", U.utc_text(F.col("ts")).alias("timestamp"), "method", "url", "payload"
-    )
+    return requests.select("event_id", U.utc_text(F.col("ts")).alias("timestamp"), "method", "url", "payload")
 
 
-def response_log(events: DataFrame, dedup: bool = True) -> DataFrame:
-    """Response log records of accepted bodies, filed under the URL's key."""
-    return accepted_responses(events, dedup).select(
+def response_records(accepted: DataFrame) -> DataFrame:
+    """Response log records: event_id, timestamp (UTC text), url, status and the file named by the URL's key."""
+    return accepted.select(
         "event_id", U.utc_text(F.col("ts")).alias("timestamp"), "url", "status",
         F.concat(U.url_key(F.col("url")), F.lit(".json")).alias("file"),
     )
 
 
-def url_keys(events: DataFrame) -> DataFrame:
-    return events.select("url").distinct().select("url", U.url_key(F.col("url")).alias("url_key"))
+def request_log(events: DataFrame) -> DataFrame:
+    """One request log record for each API request."""
+    return distinct_events(request_records(api_requests(events)))
 
 
-BODY_STORE_COLUMNS = ("url_key", "url", "event_id", "ts", "status", "body")
+def response_log(events: DataFrame) -> DataFrame:
+    """One response log record for each API response with a JSON body."""
+    return distinct_events(response_records(accepted_responses(events)))
+
+
+def url_keys(events: DataFrame) -> DataFrame:
+    return events.select("url").distinct().select("url", U.url_key(F.col("url")).alias("url_key"))
 
 
 def newest_per_url(candidates: DataFrame) -> DataFrame:
@@ -79,27 +82,38 @@ def newest_per_url(candidates: DataFrame) -> DataFrame:
 
 
 def latest_body_per_url(events: DataFrame) -> DataFrame:
+    """The newest JSON body of each API URL; a repeated delivery changes nothing."""
     return newest_per_url(accepted_responses(events))
 
 
-def responses_with_key(events: DataFrame, key: str, dedup: bool = True) -> DataFrame:
+def list_records(bodies: DataFrame) -> DataFrame:
+    """The items that the bodies of list pages hold, one row per item object.
+
+    ``bodies`` has ``url`` and ``body``. Returns url, position in the list,
+    resource (the list's name, from the URL), code, name and balance.
+    """
+    return bodies.select("url", F.explode(J.list_items(F.col("body"))).alias("item")).select(
+        "url", "item.position", U.resource(F.col("url")).alias("resource"), "item.code", "item.name", "item.balance")
+
+
+def responses_with_key(events: DataFrame, key: str) -> DataFrame:
     """Accepted responses whose object body has the top-level member ``key``.
 
     Only event_id, ts, url and status are returned, never the member's value.
     """
-    rows = accepted_responses(events, dedup)
-    return rows.filter(J.has_top_level_key(F.col("shape.keys"), key)).select("event_id", "ts", "url", "status")
+    rows = accepted_responses(events).filter(J.has_top_level_key(F.col("shape.keys"), key))
+    return distinct_events(rows.select("event_id", "ts", "url", "status"))
 
 
-def token_response_alerts(events: DataFrame, dedup: bool = True) -> DataFrame:
-    return responses_with_key(events, "access_token", dedup)
+def token_response_alerts(events: DataFrame) -> DataFrame:
+    return responses_with_key(events, "access_token")
 
 
 def response_status_summary(events: DataFrame) -> DataFrame:
-    rows = api_responses(events)
+    rows = distinct_events(api_responses(events).select("event_id", "url", "status", "shape.accepted"))
     return rows.groupBy(U.endpoint(F.col("url")).alias("endpoint"), "status").agg(
         F.count(F.lit(1)).alias("responses"),
-        F.count_if(F.col("shape.accepted")).alias("kept"),
+        F.count_if(F.col("accepted")).alias("kept"),
     ).withColumn("dropped", F.col("responses") - F.col("kept"))
 
 
@@ -175,9 +189,10 @@ def approx_body_size_quantiles(events: DataFrame, accuracy: int = 10000) -> Data
     rows = events.filter(
         (F.col("kind") == "response") & U.is_api_url(F.col("url")) & F.col("body").isNotNull()
     )
-    rows = distinct_events(rows)
-    q = F.percentile_approx(F.octet_length("body").cast("bigint"), [0.5, 0.95], accuracy)
-    return rows.groupBy(U.endpoint(F.col("url")).alias("endpoint")).agg(
+    sizes = distinct_events(rows.select("event_id", U.endpoint(F.col("url")).alias("endpoint"),
+                                        F.octet_length("body").cast("bigint").alias("size")))
+    q = F.percentile_approx("size", [0.5, 0.95], accuracy)
+    return sizes.groupBy("endpoint").agg(
         F.count(F.lit(1)).alias("responses"), q.alias("q")
     ).select("endpoint", "responses", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p95"))
 
@@ -189,8 +204,8 @@ def top_endpoints(events: DataFrame, k: int = 10) -> DataFrame:
     shuffle of one row per endpoint and task), so a hot endpoint costs one
     row per task; the final top-k keeps only ``k`` rows per partition.
     """
-    rows = api_requests(events)
-    counts = rows.groupBy(U.endpoint(F.col("url")).alias("endpoint")).agg(
+    rows = distinct_events(api_requests(events).select("event_id", U.endpoint(F.col("url")).alias("endpoint")))
+    counts = rows.groupBy("endpoint").agg(
         F.count(F.lit(1)).alias("requests")
     )
     return counts.orderBy(F.col("requests").desc(), F.col("endpoint")).limit(k)

@@ -7,7 +7,7 @@ import posixpath
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import events as E
-from ..session import new_work_dir
+from ..session import new_work_dir, written
 from ..sources import tables
 from .publish import TableStore
 
@@ -32,12 +32,12 @@ def capture_response_log(spark: SparkSession, location: str, root: str | None =
     """Append the JSON responses to ``<root>/response_log``; return the log.
 
     The newest body of each URL is published as a version of the table
-    ``<root>/bodies``.
+    ``<root>/bodies``. The events are read and their bodies parsed once, for both.
     """
     root = root or new_work_dir(spark, "capture")
-    events = _events(spark, location)
-    TableStore(spark, posixpath.join(root, "bodies")).publish(E.latest_body_per_url(events))
-    return append_json_lines(E.response_log(events), posixpath.join(root, "response_log"))
+    accepted = written(E.accepted_responses(_events(spark, location)).drop("shape"), "accepted")
+    TableStore(spark, posixpath.join(root, "bodies")).publish(E.newest_per_url(accepted))
+    return append_json_lines(E.distinct_events(E.response_records(accepted)), posixpath.join(root, "response_log"))
 
 
 def url_key(spark: SparkSession, location: str) -> DataFrame:
@@ -48,6 +48,11 @@ def latest_body_per_url(spark: SparkSession, location: str) -> DataFrame:
     return E.latest_body_per_url(_events(spark, location))
 
 
+def captured_list_records(spark: SparkSession, location: str) -> DataFrame:
+    """The records that the captured list pages show, from the newest body of each page."""
+    return E.list_records(E.latest_body_per_url(_events(spark, location)))
+
+
 def token_response_alerts(spark: SparkSession, location: str, root: str | None = None) -> DataFrame:
     """Append an alert for each response with an access token to ``<root>/token_alerts``, without the token."""
     folder = posixpath.join(root or new_work_dir(spark, "capture"), "token_alerts")

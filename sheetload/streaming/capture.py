@@ -1,12 +1,11 @@
 """Capture logs maintained from the live HTTP-event stream.
 
-The stream is read with Structured Streaming and handled in micro-batches
-(``foreachBatch``): each batch is deduplicated on ``event_id``, then every
-sink appends what earlier batches have not written (see :mod:`.sinks`).
-Progress lives in the query's checkpoint, and every sink write is
-idempotent per batch, so a restart replays at most the last batch without
-writing anything twice. The end result equals the batch job on the same
-events whatever the batch boundaries and however late events arrive.
+The stream is read with Structured Streaming. Bodies are judged first; then
+the ids of all events seen are kept as state on disk, so a redelivered event
+goes no further, whenever it comes. What is left reaches the sinks in
+micro-batches (``foreachBatch``), whose writes replace themselves if a batch
+runs again (see :mod:`.sinks`). The end result equals the batch job on the
+same events whatever the batch boundaries, restarts and delays.
 """
 
 from __future__ import annotations
@@ -16,11 +15,12 @@ import posixpath
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql import types as T
 
+from ..functions import jsonbody as J
 from ..functions import urls as U
 from ..operators import events as E
 from ..session import new_work_dir
 from ..sources import tables
-from .sinks import DeltaStore, KeyedAppendLog, path_exists
+from .sinks import AppendLog, MergedRuns, disk_state
 
 REQUEST_LOG_SCHEMA = T.StructType([
     T.StructField("event_id", T.LongType()), T.StructField("timestamp", T.StringType()),
@@ -64,66 +64,63 @@ class CaptureSinks:
                  response_log: bool = True, bodies: bool = True, alerts: bool = True):
         self.spark = spark
         self.root = root
-        self.requests = KeyedAppendLog(spark, posixpath.join(root, "requests"), REQUEST_LOG_SCHEMA) \
-            if request_log else None
-        self.responses = KeyedAppendLog(spark, posixpath.join(root, "responses"), RESPONSE_LOG_SCHEMA) \
-            if response_log else None
-        self.alerts = KeyedAppendLog(spark, posixpath.join(root, "token_alerts"), ALERT_SCHEMA, fmt="parquet") \
-            if alerts else None
-        self.bodies = DeltaStore(spark, posixpath.join(root, "bodies"), BODY_SCHEMA) if bodies else None
+        self.requests = AppendLog(spark, posixpath.join(root, "requests"), REQUEST_LOG_SCHEMA) if request_log else None
+        self.responses = AppendLog(spark, posixpath.join(root, "responses"), RESPONSE_LOG_SCHEMA) if response_log else None
+        self.alerts = AppendLog(spark, posixpath.join(root, "token_alerts"), ALERT_SCHEMA, fmt="parquet") if alerts else None
+        self.bodies = MergedRuns(spark, posixpath.join(root, "bodies"), BODY_SCHEMA, E.newest_per_url) if bodies else None
+
+    def new_events(self, stream: DataFrame) -> DataFrame:
+        """What the sinks take of ``stream``, each event once; a body only if it is stored."""
+        request, judged = F.col("kind") == "request", self.responses or self.alerts or self.bodies
+        kinds = [kind for kind, wanted in (("request", self.requests), ("response", judged)) if wanted]
+        events = stream.filter(F.col("kind").isin(kinds) & U.is_api_url(F.col("url")))
+        token = F.lit(None).cast("boolean")
+        if judged:
+            events = events.withColumn("shape", J.json_shape(F.when(~request, F.col("body")))).filter(request | F.col("shape.accepted"))
+            token = J.has_top_level_key(F.col("shape.keys"), "access_token")
+        return E.distinct_events(events.select(
+            "event_id", "ts", "kind", "method", "url", "status", F.when(request, F.col("payload")).alias("payload"),
+            F.when(~request, F.col("body") if self.bodies else F.lit(None).cast("string")).alias("body"), token.alias("token")))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        events = E.distinct_events(batch).withColumn("day", U.utc_day(F.col("ts"))).persist()
+        """Write a micro-batch of :meth:`new_events`."""
+        events = batch.persist()
         try:
-            days = [r["day"] for r in events.select("day").distinct().collect()]
-            if self.requests is not None:
-                recs = E.api_requests(events, dedup=False).select(
-                    "event_id", U.utc_text(F.col("ts")).alias("timestamp"), "method", "url", "payload", "day")
-                self.requests.append(recs, batch_id, days)
-            need_shape = self.responses is not None or self.alerts is not None or self.bodies is not None
-            if need_shape:
-                accepted = E.accepted_responses(events, dedup=False).persist()
-                try:
-                    if self.responses is not None:
-                        recs = accepted.select(
-                            "event_id", U.utc_text(F.col("ts")).alias("timestamp"), "url", "status",
-                            F.concat(U.url_key(F.col("url")), F.lit(".json")).alias("file"), "day")
-                        self.responses.append(recs, batch_id, days)
-                    if self.alerts is not None:
-                        from ..functions import jsonbody as J
-                        recs = accepted.filter(J.has_top_level_key(F.col("shape.keys"), "access_token")) \
-                            .select("event_id", "ts", "url", "status", "day")
-                        self.alerts.append(recs, batch_id, days)
-                    if self.bodies is not None:
-                        self.bodies.write(E.newest_per_url(accepted), batch_id)
-                finally:
-                    accepted.unpersist()
+            responses = events.filter(F.col("kind") == "response")
+            if self.requests:
+                self.requests.append(E.request_records(events.filter(F.col("kind") == "request")), batch_id)
+            if self.responses:
+                self.responses.append(E.response_records(responses), batch_id)
+            if self.alerts:
+                self.alerts.append(responses.filter("token"), batch_id)
+            if self.bodies:
+                self.bodies.add(E.newest_per_url(responses), batch_id)
         finally:
             events.unpersist()
 
     # Views of what the stream has written so far.
     def request_log(self) -> DataFrame:
-        return self.requests.read().select(*REQUEST_LOG_SCHEMA.fieldNames())
+        return self.requests.read()
 
     def response_log(self) -> DataFrame:
-        return self.responses.read().select(*RESPONSE_LOG_SCHEMA.fieldNames())
+        return self.responses.read()
 
     def token_alerts(self) -> DataFrame:
-        return self.alerts.read().select(*ALERT_SCHEMA.fieldNames())
+        return self.alerts.read()
 
     def latest_bodies(self) -> DataFrame:
-        deltas = self.bodies.deltas()
-        return E.newest_per_url(deltas.select("url", "event_id", "ts", "status", "body"))
+        return self.bodies.read()
 
 
 def run_capture(stream: DataFrame, sinks: CaptureSinks, checkpoint: str, available_now: bool = True):
     """Start the capture query; with ``available_now`` wait until it drains."""
-    writer = stream.writeStream.foreachBatch(sinks.process).option("checkpointLocation", checkpoint)
-    if available_now:
+    writer = sinks.new_events(stream).writeStream.foreachBatch(sinks.process).option("checkpointLocation", checkpoint)
+    with disk_state(sinks.spark):
+        if not available_now:
+            return writer.start()
         query = writer.trigger(availableNow=True).start()
         query.awaitTermination()
         return query
-    return writer.start()
 
 
 def _run(spark: SparkSession, location: str, **which) -> CaptureSinks:
@@ -147,7 +144,3 @@ def stream_latest_bodies(spark: SparkSession, location: str) -> DataFrame:
 
 def stream_token_alerts(spark: SparkSession, location: str) -> DataFrame:
     return _run(spark, location, request_log=False, response_log=False, bodies=False).token_alerts()
-
-
-__all__ = ["CaptureSinks", "capture_stream", "run_capture", "stream_request_log",
-           "stream_response_log", "stream_latest_bodies", "stream_token_alerts", "path_exists"]
