@@ -23,6 +23,8 @@ written, lost, rewritten and read without the others.
 from __future__ import annotations
 
 import os
+import re
+from array import array
 from collections.abc import Iterator, Sequence
 from functools import cache
 
@@ -31,12 +33,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from .pieces import Reused, slices, split_pieces
+from .pieces import slices, split_pieces
 
 MAGIC = b"TOK1"
 #: A file ends with the document that brings it to so many tokens.
 FILE_TOKENS = 2_000_000
-REUSED_PIECES = 400_000
+#: Pieces whose ids a task keeps for reuse.
+REUSED_PIECES = 600_000
+_WORD = re.compile(r" ?[A-Za-z\xc0-\xd6\xd8-\xf6\xf8-\xff]+").fullmatch
 #: Byte counts of four tokens for each control byte.
 _SIZES = (np.arange(256)[:, None] >> np.arange(0, 8, 2) & 3).astype(np.uint8) + 1
 
@@ -81,24 +85,45 @@ def unpack_ids(content: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return doc_ids, lengths, by_rank[values.view("<u4").reshape(-1)]
 
 
-class Encoder:
-    """Ids of whole texts by a tokenizer file, without special tokens; repeated pieces are encoded once."""
+def byte_characters() -> dict[int, str]:
+    """The character that stands for each byte in a byte-level vocabulary: itself if it is visible, else one from 256 on."""
+    visible = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    return {byte: chr(byte) for byte in visible} | {byte: chr(256 + i) for i, byte in enumerate(sorted(set(range(256)) - set(visible)))}
 
-    def __init__(self, tokenizer: str) -> None:
+
+class PieceIds(dict):
+    """Ids by piece, encoded when first asked for. Pieces not asked for lately are let go."""
+
+    def __init__(self, tokenizer: str, most: int) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
-        self.tokenizer = Tokenizer.from_str(tokenizer)
+        super().__init__()
+        self.tokenizer, self.most, self.older, self.characters = Tokenizer.from_str(tokenizer), most, {}, byte_characters()
         self.tokenizer.encode_special_tokens = True
-        self.pieces = Reused(self._encode_pieces, REUSED_PIECES)
+        self.of_word = self.tokenizer.model.tokenize
+
+    def __missing__(self, piece: str) -> bytes:
+        if 2 * len(self) >= self.most:
+            self.older = dict(self)
+            self.clear()
+        ids = self[piece] = self.older.get(piece) or self._encode(piece)
+        return ids
 
-    def _encode_pieces(self, pieces: Sequence[str]) -> list[bytes]:
-        return [np.array(x.ids, np.uint32).tobytes() for x in self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
+    def _encode(self, piece: str) -> bytes:
+        if _WORD(piece):  # the tokenizer would not split it, so its model is asked at once
+            return array("I", [x.id for x in self.of_word(piece.encode().decode("latin-1").translate(self.characters))]).tobytes()
+        return array("I", self.tokenizer.encode(piece, add_special_tokens=False).ids).tobytes()
+
+
+class Encoder:
+    """Ids of whole texts by a tokenizer file, without special tokens; repeated pieces are encoded once."""
+
+    def __init__(self, tokenizer: str) -> None:
+        self.ids = PieceIds(tokenizer, REUSED_PIECES)
 
-    def encode(self, texts: Sequence[str], end_id: int) -> list[np.ndarray]:
-        pieces, end = [split_pieces(text) for text in texts], np.uint32(end_id).tobytes()
-        ids = self.pieces.results({piece for text in pieces for piece in text})
-        return [np.frombuffer(b"".join(map(ids.__getitem__, text)) + end, np.uint32) for text in pieces]
+    def encode(self, text: str, end_id: int) -> np.ndarray:
+        return np.frombuffer(b"".join([*map(self.ids.__getitem__, split_pieces(text)), np.uint32(end_id).tobytes()]), np.uint32)
 
 
 @cache
@@ -112,7 +137,7 @@ def write_token_files(docs: DataFrame, tokenizer: str, end_id: int, path: str, f
     ``tokenizer`` is the content of a tokenizer file with byte-level
     pre-tokenization. Every document ends with ``end_id``; a null text is
     that id alone. Documents are dealt to tasks by ranges of ``doc_id`` and
-    written in its order; names sort like the ids. Rows that repeat are
+    written in its order; the numbers in a file's name are its task and its place there. Rows that repeat are
     written again. ``doc_id`` must not be null. Spark commits the files, so
     a lost task leaves nothing behind.
     """
@@ -121,8 +146,8 @@ def write_token_files(docs: DataFrame, tokenizer: str, end_id: int, path: str, f
         own, doc_ids, ids, total = encoder(tokenizer), [], [], 0
         for batch in batches:
             for part in slices(batch, 1, 2_000_000):
-                found = own.encode([x or "" for x in part.column(1).to_pylist()], end_id)
-                for doc_id, x in zip(part.column(0).to_pylist(), found):
+                for doc_id, text in zip(part.column(0).to_pylist(), part.column(1).to_pylist()):
+                    x = own.encode(text or "", end_id)
                     doc_ids.append(doc_id)
                     ids.append(x)
                     total += len(x)
@@ -164,13 +189,13 @@ def read_token_files(spark: SparkSession, path: str, *values: Column) -> DataFra
                         [pa.array([file] * len(parts)), pa.array(doc_ids[some]), pa.array((ends - lengths)[some]), pa.array(parts, pa.binary())],
                         ["path", "doc_id", "within", "ids"])
 
-    # Names sort by task and then by file, so sums by task come before sums by file.
-    task = F.regexp_extract("path", r"part-(\d+)-[^/]*$", 1).cast("long").alias("task")
-    sizes = files.mapInArrow(totals, "path string, tokens long").select(task, "path", "tokens")
+    # Files are ordered by task and then by their number in it, so sums by task come before sums by file.
+    task, number = (F.regexp_extract("path", r"part-(\d+)-[^/]*-c(\d+)[^/-]*$", i).cast("long") for i in (1, 2))
+    sizes = files.mapInArrow(totals, "path string, tokens long").select(task.alias("task"), number.alias("number"), "path", "tokens")
     before = Window.orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
     tasks = sizes.groupBy("task").agg(F.sum("tokens").alias("tokens")).select(
         "task", F.coalesce(F.sum("tokens").over(before), F.lit(0)).alias("task_start"))
-    inside = Window.partitionBy("task").orderBy("path").rowsBetween(Window.unboundedPreceding, -1)
+    inside = Window.partitionBy("task").orderBy("number").rowsBetween(Window.unboundedPreceding, -1)
     starts = sizes.withColumn("file_start", F.coalesce(F.sum("tokens").over(inside), F.lit(0))).join(tasks, "task").select(
         "path", (F.col("task_start") + F.col("file_start")).alias("file_start"))
     found = files.mapInArrow(run, "path string, doc_id long, within long, ids binary").select(

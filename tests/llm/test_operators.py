@@ -252,3 +252,15 @@ def test_languages_are_learned_from_labels(spark):
     assert [r.lang_pred for r in found if r.doc_id >= 900] == ["und", "und", "es"]
     assert all(0 <= r.score <= 1 for r in found)
     assert languages.learn(docs.limit(0), F.lit(True)).predict("text") == ("und", 0.0)
+
+
+def test_token_files_of_one_task_are_read_in_order_beyond_a_thousand(spark, scratch):
+    """Every document is a file of its own; from the thousandth on, names no longer sort like numbers."""
+    tokenizer = Path(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json").read_text(encoding="utf-8")
+    docs = spark.createDataFrame([(i, "word " * (i % 7)) for i in range(2300)], "doc_id long, text string").coalesce(1)
+    token_files.write_token_files(docs, tokenizer, 2, f"{scratch}/tokens", file_tokens=1)
+    files = [name for name in os.listdir(f"{scratch}/tokens") if name.startswith("part-")]
+    assert len(files) == 2300 and any("-c1000" in name for name in files)
+    rows = token_files.read_token_files(spark, f"{scratch}/tokens").orderBy("doc_id").collect()
+    sizes = [len(r.ids) // 4 for r in rows]
+    assert [r.start for r in rows] == [sum(sizes[:i]) for i in range(len(rows))]
