@@ -11,6 +11,7 @@ from __future__ import annotations
 import posixpath
 import traceback
 from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 from datetime import datetime, timezone
 from functools import cached_property
@@ -32,6 +33,8 @@ REPORT_SCHEMA = (
     "label string, mode string, status string, rows_read bigint, inserted bigint, "
     "updated bigint, upserted bigint, unapplied bigint, files bigint, rejected bigint, error string"
 )
+# Targets whose Spark jobs run side by side.
+LOADS_AT_ONCE = 4
 COUNT_COLUMNS = ("rows_read", "inserted", "updated", "upserted", "unapplied")
 
 
@@ -260,22 +263,27 @@ def load_all(inputs: LoadInputs, root: str, now: datetime | None = None,
     With ``run_id``, a target already published by that run is not loaded
     again: its recorded report row is reused, so a rerun after an interrupt
     completes the run without applying any upsert twice.
+
+    The targets share nothing but the cleaned rows, so several load at a time
+    and small ones fill the gaps that large ones leave on the cluster.
     """
     statuses = file_status(inputs)
-    rows = []
-    for spec in inputs.specs:
+    inputs.cleaned  # written before the targets share it
+
+    def load(spec: LoadSpec) -> dict:
         store = TableStore(inputs.spark, posixpath.join(root, spec.target))
         if run_id is not None:
             done = store.find(lambda meta: meta.get("run_id") == run_id)
             if done is not None:
-                rows.append(store.metadata(done)["report"])
-                continue
+                return store.metadata(done)["report"]
         row = load_table(inputs, spec, store, now, statuses[spec.label], run_id)
         if row["status"] != "loaded" and store.current() is None:
             try:
                 store.publish(inputs.stored_typed(spec), {"origin": "stored"})
             except Exception as exc:  # an unreadable stored table stops no other target
                 row.update(status="failed", error=row["error"] or _described(exc))
-        rows.append(row)
-    return write_report(inputs, rows, root)
+        return row
 
+    with ThreadPoolExecutor(LOADS_AT_ONCE) as pool:
+        rows = list(pool.map(load, inputs.specs))
+    return write_report(inputs, rows, root)

@@ -14,7 +14,7 @@ import posixpath
 import time
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession, functions as F
 
 MARKER = "_PUBLISHED"
 
@@ -97,16 +97,25 @@ class TableStore:
         return json.loads(self._fs.read_text(posixpath.join(self._dir(tag), MARKER)) or "{}")
 
     def publish(self, df: DataFrame, metadata: dict | None = None, tag: str | None = None) -> str:
-        """Write ``df`` as a new version and publish it once complete."""
+        """Write ``df`` as a new version and publish it once complete.
+
+        The rows are counted as they are written; the count is in the metadata.
+        """
         tag = tag or new_version_tag()
         target = self._dir(tag)
-        df.write.mode("errorifexists").parquet(target)
+        written = Observation()
+        df.observe(written, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(target)
+        metadata = {**(metadata or {}), "rows": written.get.get("rows", 0)}
         # Written beside its place first: a reader never meets half a marker.
         marker = posixpath.join(target, MARKER)
-        self._fs.write_text(marker + "_NEW", json.dumps(metadata or {}, default=str))
+        self._fs.write_text(marker + "_NEW", json.dumps(metadata, default=str))
         self._fs.rename(marker + "_NEW", marker)
         return tag
 
+    def row_count(self, tag: str | None = None) -> int:
+        """Rows of a version, the newest by default, as counted when it was written."""
+        return self.metadata(tag or self.current())["rows"]
+
     def read(self, tag: str | None = None) -> DataFrame:
         tag = tag or self.current()
         if tag is None:

@@ -70,21 +70,19 @@ def _stock_in_bound(spark: SparkSession, location: str):
     return G.bind_columns(tables.report_grid(spark, location), tables.landed_files(spark, location), STOCK_IN)
 
 
-def bind_columns(spark: SparkSession, location: str) -> DataFrame:
-    """Bound stock_in rows; :func:`bind_columns_refused` lists narrow files."""
-    return _stock_in_bound(spark, location)[0]
-
-
-def bind_columns_refused(spark: SparkSession, location: str) -> DataFrame:
-    return _stock_in_bound(spark, location)[1]
+def bind_columns(spark: SparkSession, location: str, root: str | None = None) -> DataFrame:
+    """Bound stock_in rows. Files too narrow for the layout are left out and listed in ``<root>/too_narrow``."""
+    rows, narrow = _stock_in_bound(spark, location)
+    narrow.write.parquet(posixpath.join(root or new_work_dir(spark, "bind-columns"), "too_narrow"))
+    return rows
 
 
 def drop_blank_rows(spark: SparkSession, location: str) -> DataFrame:
-    return G.drop_blank_rows(bind_columns(spark, location), STOCK_IN.names)
+    return G.drop_blank_rows(_stock_in_bound(spark, location)[0], STOCK_IN.names)
 
 
 def normalize_nulls(spark: SparkSession, location: str) -> DataFrame:
-    return G.normalize_nulls(bind_columns(spark, location), STOCK_IN.names)
+    return G.normalize_nulls(_stock_in_bound(spark, location)[0], STOCK_IN.names)
 
 
 def drop_total_rows(spark: SparkSession, location: str) -> DataFrame:
@@ -97,15 +95,12 @@ def drop_total_rows(spark: SparkSession, location: str) -> DataFrame:
 
 # -- typing --------------------------------------------------------------------
 
-def type_columns(spark: SparkSession, location: str) -> DataFrame:
-    """Typed customer rows; :func:`type_columns_failures` names refused files."""
-    return _inputs(spark, location, CUSTOMER).source_rows(CUSTOMER)
-
-
-def type_columns_failures(spark: SparkSession, location: str) -> DataFrame:
-    v = _inputs(spark, location, CUSTOMER).validation
-    return v.filter((F.col("label") == CUSTOMER.label) & (F.col("reason") == "bad_cast")) \
-        .select("path", "bad_column")
+def type_columns(spark: SparkSession, location: str, root: str | None = None) -> DataFrame:
+    """Typed customer rows. Files with a cell that doesn't cast are left out and listed, with the first such cell, in ``<root>/bad_cast``."""
+    inputs = _inputs(spark, location, CUSTOMER)
+    failed = inputs.validation.filter(F.col("reason") == "bad_cast").select("path", "bad_row", "bad_column", "bad_value")
+    failed.write.parquet(posixpath.join(root or new_work_dir(spark, "type-columns"), "bad_cast"))
+    return inputs.source_rows(CUSTOMER)
 
 
 def coerce_dates(spark: SparkSession, location: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import types as T
 
@@ -110,11 +110,3 @@ class LoadSpec:
 
     def output_columns(self) -> list[str]:
         return self.names + (["updated_at"] if self.stamped else [])
-
-
-@dataclass(frozen=True)
-class Recipe:
-    """A named cleaning step: any DataFrame -> DataFrame transformation."""
-
-    name: str
-    fn: object = field(compare=False)
