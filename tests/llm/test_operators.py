@@ -239,6 +239,23 @@ def test_main_text_keeps_short_parts_beside_long_ones(around):
     assert articles.main_text(page) == " ".join(re.sub("<[^>]*>", " ", "".join(parts)).split())
 
 
+PROSE = "".join(f"<p>{some_text(i, 30)}, so, it goes.</p>" for i in range(5))
+
+
+@pytest.mark.parametrize("page, text", [
+    *((f"<body><nav><a href=x>Menu</a></nav><div class='{names}'><article><h1>Title</h1>{PROSE}</article><div class=sidebar>Side</div></div></body>",
+       "Title {}") for names in ("page has-sidebar", "layout no-sidebar", "elementor-widget-container", "layout sidebar-right", "content-widget")),
+    (f"<body><form action=/><div class=search><input>Find</div><article><h1>Title</h1>{PROSE}</article></form></body>", "Title {}"),
+    (f"<form id=aspnet><div>{PROSE}</div></form>", "{}"),
+    (f"<main>{PROSE}<article class=comment><p>I, for one, agree, {'very, ' * 400} much.</p></article></main>", "{}"),
+    (f"<body class=comments-open><header>Site</header><div class=post><header><h1>Title</h1></header>{PROSE}</div></body>", "Title {}"),
+    (f"<div id=page><header class=site-header><h1>Site</h1></header><div class=post><header class=entry-header><h1>Title</h1></header>"
+     f"<div class=entry-content>{PROSE}</div></div></div>", "Title {}"),
+    (f"<article><p>Short.</p></article><div class=sidebar>{PROSE}</div><form>{PROSE}</form>", "Short.")])
+def test_main_text_stays_in_wrappers_named_after_furniture(page, text):
+    assert articles.main_text(page) == text.format(" ".join(re.sub("<[^>]*>", " ", PROSE).split()))
+
+
 def test_languages_are_learned_from_labels(spark):
     """Made-up languages: syllables that differ by code."""
     parts = {"es": "cion dad mente ar", "fr": "eau tion ment oux", "de": "sch ung keit ich", "xx": "qap zim wok"}
