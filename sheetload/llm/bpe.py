@@ -11,7 +11,7 @@ from __future__ import annotations
 import base64
 import tempfile
 from collections.abc import Iterator, Sequence
-from functools import cache
+from functools import cache, cached_property
 
 import duckdb
 import numpy as np
@@ -46,7 +46,8 @@ FROM (SELECT *, max(step) OVER (PARTITION BY word) AS last FROM steps)
 WHERE step = last
 ORDER BY word, place
 """
-#: The same for words of more than ``LONG_WORD`` bytes, in fewer steps. Where a
+#: Words of more than ``LONG_WORD`` bytes are first cut where no token can lie.
+#: The same for a part that is still longer, in fewer steps. Where a
 #: contraction cannot give rise to a pair of lower rank (``calm``), all places
 #: of the pair go at once, which ends the same; of a token beside itself, every
 #: other place of the first run.
@@ -123,17 +124,76 @@ class Codec:
         self.pieces = Reused(self._encode_pieces, REUSED_PIECES)
         self.words = Reused(lambda words: [ids.tobytes() for ids in self.contract(words)], REUSED_WORDS)
 
+    @cached_property
+    def beginnings(self) -> set[bytes]:
+        """What tokens of two and more bytes begin with, themselves included."""
+        return {token[:i] for token in self.ranks for i in range(2, len(token) + 1)}
+
+    def cut(self, word: bytes) -> list[bytes]:
+        """Parts of ``word`` that no contraction can join, as no token of the vocabulary lies across their edges."""
+        parts, start, reach = [], 0, 0
+        for i in range(len(word)):
+            if i >= reach and i:
+                parts.append(word[start:i])
+                start = i
+            end = i + 2
+            while end <= len(word) and (piece := word[i:end]) in self.beginnings:
+                if end > reach and piece in self.ranks:
+                    reach = end
+                end += 1
+        return [*parts, word[start:]]
+
     def contract(self, words: Sequence[bytes]) -> list[np.ndarray]:
         """Ids of each word; no word may be empty."""
         found: list[np.ndarray] = []
         short = [w for w in words if len(w) <= LONG_WORD]
         if len(short) < len(words):
+            cut = {w: self.cut(w) for w in words if len(w) > LONG_WORD}
+            parts = {part for own in cut.values() for part in own}
+            short = list({*short, *(part for part in parts if len(part) <= LONG_WORD)})
             ids = dict(zip(short, self.contract(short)))
-            return [ids[w] if w in ids else self._contract([w], ENCODE_LONG_SQL)[0] for w in words]
+            for part in parts:
+                if len(part) > LONG_WORD:
+                    sewn = self._sewn(part)
+                    ids[part] = self._contract([part], ENCODE_LONG_SQL)[0] if sewn is None else sewn
+            return [np.concatenate([ids[part] for part in cut.get(w, [w])]) for w in words]
         for at in range(0, len(words), WORDS_AT_ONCE):
             found += self._contract(words[at: at + WORDS_AT_ONCE], ENCODE_SQL)
         return found
 
+    @cached_property
+    def tokens(self) -> dict[int, bytes]:
+        return {rank: token for token, rank in self.ranks.items()}
+
+    def _sewn(self, word: bytes) -> np.ndarray | None:
+        """Ids of a long word from pieces of it, or None if they can't be told so.
+
+        Tokens in a row are a word's encoding if any two neighbours are the
+        encoding of their own bytes. That holds inside a piece. Around each
+        seam, some tokens of both sides are encoded once more together, until
+        they fit their neighbours.
+        """
+        edges = np.linspace(0, len(word), len(word) // LONG_WORD + 2).astype(int).tolist()
+        rows = [ids.tolist() for ids in self.contract([word[a:b] for a, b in zip(edges, edges[1:])])]
+        sewn: dict[int, tuple[int, list[int]]] = {}
+        for reach in (3, 6, 12):
+            seams = [i for i in range(1, len(rows)) if i not in sewn]
+            if any(len(rows[i]) <= 2 * reach for seam in seams for i in (seam - 1, seam)):
+                return None
+            again = [b"".join(map(self.tokens.__getitem__, rows[i - 1][-reach:] + rows[i][:reach])) for i in seams]
+            if max(map(len, again), default=0) > LONG_WORD:
+                return None
+            found = dict(zip(seams, (ids.tolist() for ids in self.contract(again))))
+            pairs = [pair for i, ids in found.items() for pair in ((rows[i - 1][-reach - 1], ids[0]), (ids[-1], rows[i][reach]))]
+            whole = self.contract([self.tokens[a] + self.tokens[b] for a, b in pairs])
+            fits = [ids.tolist() == [*pair] for pair, ids in zip(pairs, whole)]
+            sewn |= {i: (reach, ids) for (i, ids), left, right in zip(found.items(), fits[::2], fits[1::2]) if left and right}
+            if len(sewn) == len(rows) - 1:
+                ends = {0: (0, []), **sewn, len(rows): (0, [])}
+                parts = [ends[i][1] + row[ends[i][0]: len(row) - ends[i + 1][0]] for i, row in enumerate(rows)]
+                return np.array([token for part in parts for token in part], np.int32)
+        return None
+
     def _contract(self, part: Sequence[bytes], query: str) -> list[np.ndarray]:
         sizes = np.array([len(w) for w in part])
         place = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)

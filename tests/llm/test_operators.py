@@ -4,6 +4,7 @@ import base64
 import os
 import random
 import re
+import time
 import zlib
 from itertools import combinations
 from pathlib import Path
@@ -121,6 +122,18 @@ def test_byte_pairs_match_the_library(docs):
     assert [x.tolist() for x in bpe.codec(raw).encode(more)] == [library.encode_ordinary(t) for t in more]
 
 
+def test_long_words_are_encoded_in_seconds():
+    """Words of 100,000 letters, digits and signs: random ones, of few letters, and of one."""
+    pick, file = random.Random(4), Path(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken").read_bytes()
+    library = tiktoken.Encoding("own", pat_str=bpe.PATTERN, mergeable_ranks=bpe.read_ranks(file), special_tokens={})
+    letters = ["abcdefghijklmnopqrstuvwxyz", "ACGT", "éöß日本語", "z", "0123456789", "+-*/=#"]
+    texts = ["".join(pick.choices(some, k=100_000)) for some in letters]
+    began = time.process_time()
+    found = bpe.codec(file).encode(texts)
+    assert time.process_time() - began < 60
+    assert [ids.tolist() for ids in found] == [library.encode_ordinary(text) for text in texts]
+
+
 def test_token_files_hold_the_library_ids(spark, docs, scratch):
     from tokenizers import Tokenizer
 
