@@ -23,7 +23,9 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     model = languages.learn(docs, F.lit(True))
     if not model.families:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    return languages.with_language(docs, model).where(F.col("lang_pred") != languages.UNKNOWN).select(*docs.columns)
+    # Packed into one column, the documents' own columns can have any names.
+    rows = languages.with_language(docs.select("text", F.struct("*").alias("document")), model)
+    return rows.where(F.col("lang_pred") != languages.UNKNOWN).select("document.*")
 
 
 def distinct_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,6 +12,14 @@ from ..session import new_work_dir
 AT = ["file", "row"]
 
 
+def _has_places(docs: DataFrame) -> bool:
+    """Whether Spark knows the file and place of each row: only in a plain read of files."""
+    try:
+        return bool(docs.select("_metadata.row_index").inputFiles())
+    except AnalysisException:
+        return False
+
+
 class Located:
     """A table with the locator of each row.
 
@@ -19,7 +28,7 @@ class Located:
     """
 
     def __init__(self, docs: DataFrame) -> None:
-        if not docs.inputFiles():
+        if not _has_places(docs):
             path = new_work_dir(docs.sparkSession, "landed")
             docs.write.parquet(path)
             docs = docs.sparkSession.read.schema(docs.schema).parquet(path)

@@ -109,6 +109,13 @@ def test_exact_duplicates(docs):
     assert sorted(r.text or "" for r in kept.collect()) == sorted(expected)
 
 
+def test_duplicates_across_two_tables(spark, scratch):
+    for name, ids in (("a", (1, 2)), ("b", (3, 4))):
+        spark.createDataFrame([(i, "odd" if i % 2 else f"even {i}") for i in ids], "doc_id long, text string").write.parquet(f"{scratch}/{name}")
+    both = spark.read.parquet(f"{scratch}/a").union(spark.read.parquet(f"{scratch}/b"))
+    assert sorted(r.doc_id for r in exact.without_duplicates(both).collect()) == [2, 3, 4]
+
+
 def test_byte_pairs_match_the_library(docs):
     raw = Path(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken").read_bytes()
     ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, raw.splitlines())}
