@@ -6,6 +6,7 @@ import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ..operators import calls
 from ..operators import events as E
 from ..session import new_work_dir, written
 from ..sources import tables
@@ -48,6 +49,11 @@ def latest_body_per_url(spark: SparkSession, location: str) -> DataFrame:
     return E.latest_body_per_url(_events(spark, location))
 
 
+def api_calls(spark: SparkSession, location: str) -> DataFrame:
+    """Every API request with the response it got, if any."""
+    return calls.api_calls(_events(spark, location))
+
+
 def captured_list_records(spark: SparkSession, location: str) -> DataFrame:
     """The records that the captured list pages show, from the newest body of each page."""
     return E.list_records(E.latest_body_per_url(_events(spark, location)))
