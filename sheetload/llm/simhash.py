@@ -172,7 +172,9 @@ def plan_search(together: np.ndarray, n: int, max_bits: int) -> list[tuple[int,
         cost, allowed = allot(costs, max_bits - parts + 1)
         plans.append((cost, parts, groups, allowed))
     _, _, groups, allowed = min(plans, key=lambda x: x[:2])
-    signed = lambda bits: int(np.array([sum(1 << b for b in bits)], np.uint64).view(np.int64)[0])
+    def signed(bits):
+        return int(np.array([sum(1 << b for b in bits)], np.uint64).view(np.int64)[0])
+
     return [(signed(g), [signed(c) for k in range(t + 1) for c in combinations(g, k)])
             for g, t in zip(groups, allowed) if t >= 0]
 
