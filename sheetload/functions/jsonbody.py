@@ -16,6 +16,7 @@ from __future__ import annotations
 import json
 import re
 import sys
+from collections import Counter
 from decimal import Context, Decimal, Inexact, InvalidOperation
 
 import pandas as pd
@@ -167,3 +168,61 @@ def list_items(bodies: pd.Series) -> pd.Series:
     """
     names = ITEM_TYPE.elementType.names
     return pd.Series([None if (found := _items(text)) is None else [dict(zip(names, x)) for x in found] for text in bodies], dtype=object)
+
+
+MEMBER_TYPE = T.ArrayType(T.StructType([
+    T.StructField("path", T.ArrayType(T.StringType())), T.StructField("type", T.StringType()),
+    T.StructField("occurrences", T.LongType()),
+]))
+_TYPE_NAMES = {dict: "object", list: "array", str: "string", _Number: "number", bool: "boolean", type(None): "null"}
+_WORDS = {"true": True, "false": False, "null": None}
+
+
+def _deep_value(text):
+    """The value of a valid JSON text nested too deep for the standard parser, read part by part."""
+    open_, name, at = [[]], None, 0
+    whole = open_[0]
+    while part := _PART.match(text, at):
+        at, mark, string, into = part.end(), part[1], part[2], open_[-1]
+        if mark in ("]", "}"):
+            open_.pop()
+        elif string and isinstance(into, dict) and name is None:
+            name = json.loads(string)
+        elif mark not in (",", ":"):
+            value = {"[": [], "{": {}}[mark] if mark else json.loads(string) if string else _WORDS.get(part[3], _Number(part[3]))
+            if isinstance(into, dict):
+                into[name], name = value, None
+            else:
+                into.append(value)
+            if mark:
+                open_.append(value)
+    return whole[0]
+
+
+def _members(text):
+    try:
+        value = json.JSONDecoder(parse_int=_Number, parse_float=_Number, parse_constant=_Number).decode(text)
+    except RecursionError:
+        if not _deep_shape(text)[0]:
+            return None
+        value = _deep_value(text)
+    except (TypeError, ValueError):
+        return None
+    found, left = Counter(), [((), value)]
+    while left:
+        path, value = left.pop()
+        found[path, _TYPE_NAMES[type(value)]] += 1
+        if isinstance(value, dict):
+            left += [((*path, "." + _string(name)), v) for name, v in value.items()]
+        elif isinstance(value, list):
+            left += [((*path, "[]"), v) for v in value]
+    return [{"path": list(path), "type": kind, "occurrences": n} for (path, kind), n in found.items()]
+
+
+@F.pandas_udf(MEMBER_TYPE)
+def json_members(bodies: pd.Series) -> pd.Series:
+    """How often each path and type of value occurs in a JSON body; null for any other body.
+
+    Of a name given twice in one object the last counts.
+    """
+    return pd.Series([_members(text) for text in bodies], dtype=object)

@@ -23,6 +23,11 @@ def endpoint(url: Column) -> Column:
     return F.substring_index(url, "?", 1)
 
 
+def endpoint_template(url: Column) -> Column:
+    """The endpoint with ``{id}`` for each part between slashes that is only digits."""
+    return F.regexp_replace(endpoint(url), "(?<![^/])[0-9]+(?![^/])", "{id}")
+
+
 def resource(url: Column) -> Column:
     """The last segment of the URL's path, before any ``?`` or ``#``; empty if the path ends with a slash."""
     path = F.regexp_replace(F.regexp_extract(url, "^[^?#]*", 0), "^[A-Za-z][A-Za-z0-9+.-]*://[^/]*", "")

@@ -96,6 +96,22 @@ def list_records(bodies: DataFrame) -> DataFrame:
         "url", "item.position", U.resource(F.col("url")).alias("resource"), "item.code", "item.name", "item.balance")
 
 
+def body_structure(events: DataFrame) -> DataFrame:
+    """What each endpoint's JSON bodies hold: every member at any depth, its types and how often it occurs.
+
+    ``path`` leads from the whole body (empty) to a value, by ``.name`` for a
+    member and ``[]`` for any element of an array. ``bodies`` counts the
+    bodies with such a value, ``occurrences`` the values.
+    """
+    responses = events.filter((F.col("kind") == "response") & U.is_api_url(F.col("url")))
+    found = responses.select("event_id", U.endpoint_template(F.col("url")).alias("endpoint"), J.json_members(F.col("body")).alias("members"))
+    return (
+        distinct_events(found).select("endpoint", F.explode("members").alias("m"))
+        .groupBy("endpoint", "m.path", "m.type")
+        .agg(F.count(F.lit(1)).alias("bodies"), F.sum("m.occurrences").alias("occurrences"))
+    )
+
+
 def responses_with_key(events: DataFrame, key: str) -> DataFrame:
     """Accepted responses whose object body has the top-level member ``key``.
 

@@ -48,6 +48,47 @@ def max_text_length(clean: DataFrame, specs: Sequence[LoadSpec] = presets.ALL_SP
     )
 
 
+# Share of a column's filled cells that must have a type's form for the column to get it.
+TYPE_SHARE = 0.9
+_NUMBER = r"^-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?\z"
+MAX_DECIMAL_DIGITS = 38
+
+
+def table_definitions(rows: DataFrame, specs: Sequence[LoadSpec] = presets.ALL_SPECS) -> DataFrame:
+    """The type and text length that each column of the tables needs to hold ``rows`` (``label``, ``cells``).
+
+    Numbers have no needless leading zeros, so codes such as tax numbers stay
+    text. ``misfits`` counts the filled cells that the type can't hold.
+    """
+    cells = rows.select("label", F.posexplode("cells").alias("pos", "cell"))
+    number, cell = F.col("cell").rlike(_NUMBER), F.col("cell")
+    whole = F.char_length(F.regexp_replace(F.substring_index(cell, ".", 1), "-", ""))
+    places = F.char_length(F.regexp_extract(cell, r"\.([0-9]+)", 1))
+    found = cells.groupBy("label", "pos").agg(
+        F.count("cell").alias("filled"), F.max(F.char_length(cell)).alias("max_len"),
+        F.count_if(number).alias("numbers"),
+        F.count_if(F.when(~number, C.coerce_timestamp(cell).isNotNull())).alias("dates"),
+        F.max(F.when(number, whole)).alias("whole"), F.max(F.when(number, places)).alias("places"),
+        F.bool_and(F.when(number, ~cell.contains(".") & cell.try_cast("bigint").isNotNull())).alias("integers"),
+    )
+
+    def most(count: str) -> Column:
+        return (F.col("filled") > 0) & (F.col(count) >= F.lit(TYPE_SHARE).cast("decimal(3,2)") * F.col("filled"))
+
+    digits = F.col("whole") + F.col("places")
+    kind = (
+        F.when(most("numbers") & F.col("integers"), "bigint")
+        .when(most("numbers") & (digits <= MAX_DECIMAL_DIGITS), F.format_string("decimal(%d,%d)", digits, "places"))
+        .when(~most("numbers") & most("dates"), "timestamp_ntz").otherwise("string")
+    )
+    fitting = F.when(F.col("type") == "string", F.col("filled")).when(F.col("type") == "timestamp_ntz", F.col("dates")).otherwise(F.col("numbers"))
+    names = _layout_table(rows.sparkSession, [(s.label, i, n) for s in specs for i, n in enumerate(s.names)],
+                          "label string, pos int, column_name string")
+    return found.withColumn("type", kind).join(F.broadcast(names), ["label", "pos"]).select(
+        "label", (F.col("pos") + 1).alias("position"), "column_name", "type", "filled",
+        (F.col("filled") - fitting).alias("misfits"), "max_len")
+
+
 def key_text(specs: Sequence[LoadSpec]) -> Column:
     """The typed key of a cleaned row as one comparable text (null parts kept)."""
     expr = None

@@ -59,6 +59,11 @@ def captured_list_records(spark: SparkSession, location: str) -> DataFrame:
     return E.list_records(E.latest_body_per_url(_events(spark, location)))
 
 
+def api_body_structure(spark: SparkSession, location: str) -> DataFrame:
+    """What each API endpoint returns, from all captured JSON bodies."""
+    return E.body_structure(_events(spark, location))
+
+
 def token_response_alerts(spark: SparkSession, location: str, root: str | None = None) -> DataFrame:
     """Append an alert for each response with an access token to ``<root>/token_alerts``, without the token."""
     folder = posixpath.join(root or new_work_dir(spark, "capture"), "token_alerts")

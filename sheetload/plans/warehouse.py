@@ -300,6 +300,18 @@ def max_text_length(spark: SparkSession, location: str) -> DataFrame:
     return P.max_text_length(_inputs(spark, location).clean)
 
 
+def table_definitions(spark: SparkSession, location: str) -> DataFrame:
+    """The column types and text lengths that the tables need, from the exports alone.
+
+    Files with a cell that doesn't cast count too, as the declared types are
+    what is in question.
+    """
+    inputs = _inputs(spark, location)
+    files = G.selected_files(inputs.landed, inputs.validation, inputs.specs).filter(
+        (F.col("status") == "valid") | (F.col("reason") == "bad_cast"))
+    return P.table_definitions(inputs.cleaned.join(files.select(F.col("path").alias("source_file")), "source_file"), inputs.specs)
+
+
 def approx_distinct_target_keys(spark: SparkSession, location: str) -> DataFrame:
     inputs = _inputs(spark, location)
     keyed = [s for s in inputs.specs if s.key]

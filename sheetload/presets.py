@@ -174,6 +174,9 @@ ALL_SPECS: tuple[LoadSpec, ...] = (
     DIM_SUPPLIER, DIM_CUSTOMER, DIM_PRODUCT, STOCK_IN, STOCK_OUT, STOCK_REMAINING,
 )
 
+# Lists of master data: each export holds a branch's whole list.
+LISTS: tuple[LoadSpec, ...] = tuple(s for s in ALL_SPECS if s.label.startswith("dim_"))
+
 BY_LABEL = {s.label: s for s in ALL_SPECS}
 BY_FILE = {s.file_name: s for s in ALL_SPECS}
 

@@ -156,3 +156,21 @@ def test_a_folder_of_workbooks_loads_past_lock_files_and_broken_downloads(spark,
     outcomes = {r["path"]: (r["outcome"], r["reason"]) for r in spark.read.parquet(os.path.join(scratch, "_reports", "*", "files")).collect()}
     assert outcomes[f"{NEW}/{category.file_name}"] == ("rejected", "unreadable")
     assert outcomes[f"{NEW}/~${group.file_name}"] == ("ignored", None)
+
+
+def test_entries_that_the_newest_exports_no_longer_hold(spark, location):
+    got = _rows(checks.removed_list_entries(spark, location))
+    # These are stored only; the exports hold all other entries.
+    assert got == [("dim_product", "9", 1, None), ("dim_storage_group_category", "G0", 1, None), ("dim_storage_group_category", "G2", 1, None)]
+
+
+def test_removed_entries_by_branch(spark):
+    spec = P.DIM_CUSTOMER
+    exports = [("old", date(2026, 1, 5), False), ("new", date(2026, 1, 6), True), ("other", date(2026, 1, 1), True)]
+    rows = [("old", "A"), ("old", "B"), ("old", "C"), ("new", "A"), ("other", "B"), ("other", None)]
+    table = spark.createDataFrame([("A",), ("B",), ("C",), ("C",), ("D",), ("a",), (None,)], "customer_code string")
+    files = spark.createDataFrame([(spec.label, *e) for e in exports], "label string, source_file string, day date, newest boolean")
+    incoming = spark.createDataFrame(rows, "source_file string, customer_code string")
+    assert _rows(checks.removed_entries(table, incoming, files, spec)) == [
+        (spec.label, "C", 2, date(2026, 1, 5)), (spec.label, "D", 1, None), (spec.label, "a", 1, None)]
+    assert _rows(checks.removed_entries(table, incoming, files.limit(0), spec)) == []
