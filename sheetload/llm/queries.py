@@ -49,9 +49,10 @@ def repeated_passages(spark: SparkSession, location: str) -> DataFrame:
 
 
 def document_shards(spark: SparkSession, location: str) -> DataFrame:
-    """The shard of every document."""
-    docs = read_table(spark, location, "documents").select("doc_id", "source")
-    return shards.with_shard(docs, ["doc_id"], SHARDS)
+    """Write every whole document to its shard and list which shard holds it."""
+    path = new_work_dir(spark, "shards")
+    shards.write_shards(read_table(spark, location, "documents"), ["doc_id"], SHARDS, path)
+    return spark.read.parquet(path).select("doc_id", "source", "slot", "shard")
 
 
 def page_articles(spark: SparkSession, location: str) -> DataFrame:

@@ -62,7 +62,8 @@ def with_shard(rows: DataFrame, keys: Sequence[str], shards: Sequence[str], slot
 def write_shards(rows: DataFrame, keys: Sequence[str], shards: Sequence[str], path: str, slots: int = SLOTS) -> None:
     """Write ``rows`` as Parquet with one folder per shard under ``path``.
 
-    Slots deal the rows to tasks, so a shard is written by many tasks and a
-    crowded one does not wait for a single task.
+    Rows are dealt to tasks by shard. Adaptive execution splits large shards
+    over several tasks and lets small ones share a task, so the number of
+    files follows the data. An empty table gives an empty folder.
     """
-    with_shard(rows, keys, shards, slots).repartition("slot").write.partitionBy("shard").parquet(path)
+    with_shard(rows, keys, shards, slots).hint("rebalance", "shard").write.partitionBy("shard").parquet(path)
