@@ -1,6 +1,9 @@
-"""Document fingerprints that tell which paragraphs two versions do not share.
+"""Document fingerprints that tell which parts of their paragraphs two versions do not share.
 
-A fingerprint is an invertible Bloom lookup table: each paragraph's key is
+Paragraphs are cut after punctuation, so that an edit changes the keys of a
+few words and not of a whole paragraph.
+
+A fingerprint is an invertible Bloom lookup table: each part's key is
 added to one cell in each of three rows of cells, as a count and an
 exclusive or. The cells of two versions are subtracted; what they share
 cancels out. Cells that hold one key give it up, which frees others, until
@@ -20,9 +23,11 @@ ROWS = 3
 WIDTH = 16
 #: Rounds of giving up keys; each frees a share of the cells that are left.
 ROUNDS = 12
-#: Keys for each block of a larger table, tried in turn.
-RETRIES = (12, 6, 3)
+#: Keys for each block of a larger table, and how often a block is tried with other cells.
+BLOCK, TRIES = 20, 3
 _CELL = "struct<n: int, key: bigint>"
+#: Where paragraphs begin, and where they are cut.
+_CUT = r"\n|(?<=[.!?,;:])\s+"
 
 
 def _let(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -36,16 +41,16 @@ def _check(key: Column) -> Column:
 
 
 def paragraph_keys(text: Column) -> Column:
-    """One key for each different paragraph (line with more than white space); null counts as empty.
+    """One key for each different part of a paragraph with more than white space; null counts as empty.
 
     A key is a 40-bit hash followed by 24 bits that check it.
     """
-    lines = F.filter(F.split(F.coalesce(text, F.lit("")), "\n"), lambda p: p.rlike(r"\S"))
+    parts = F.filter(F.split(F.coalesce(text, F.lit("")), _CUT), lambda p: p.rlike(r"\S"))
 
-    def key(paragraph: Column) -> Column:
-        return _let(F.xxhash64(paragraph).bitwiseAND(F.lit(-1 << 24)), lambda h: h.bitwiseOR(_check(h)))
+    def key(part: Column) -> Column:
+        return _let(F.xxhash64(part).bitwiseAND(F.lit(-1 << 24)), lambda h: h.bitwiseOR(_check(h)))
 
-    return F.array_distinct(F.transform(lines, key))
+    return F.array_distinct(F.transform(parts, key))
 
 
 def _seats(key: Column, seed: int) -> Column:
@@ -62,10 +67,29 @@ def _add(cells: Column, keys: Column, sign: int, seed: int) -> Column:
         lambda c, k: F.struct((c.n + sign * k.n).alias("n"), c.key.bitwiseXOR(k.key).alias("key")))))
 
 
+def _slices(rows: Column, count: Column) -> Column:
+    """The keys of ``rows``, an array of ``(part, key)``, as an array of ``count`` arrays.
+
+    The rows are sorted by part with a mark before each, so that every part is
+    a slice and no key is looked at once for each part.
+    """
+    marks = F.transform(F.sequence(F.lit(0), count), lambda p: F.struct(p.alias("part"), F.lit(None).cast("long").alias("key")))
+
+    def cut(ordered: Column) -> Column:
+        at = F.filter(F.transform(ordered, lambda r, i: F.when(r.key.isNull(), i)), lambda i: i.isNotNull())
+        return _let(F.struct(ordered["key"].alias("keys"), at.alias("at")), lambda x: F.transform(
+            F.sequence(F.lit(0), count - 1),
+            lambda p: F.slice(x["keys"], F.get(x["at"], p) + 2, F.get(x["at"], p + 1) - F.get(x["at"], p) - 1)))
+
+    return _let(F.sort_array(F.concat(marks, rows)), cut)
+
+
 def sketch(keys: Column, seed: int = 0) -> Column:
     """The cells of a set of keys."""
-    none = F.array_repeat(F.struct(F.lit(0).alias("n"), F.lit(0).cast("long").alias("key")), ROWS * WIDTH)
-    return _add(none, F.transform(keys, lambda k: F.struct(F.lit(1).alias("n"), k.alias("key"))), 1, seed)
+    seated = F.flatten(F.transform(keys, lambda k: F.transform(
+        _seats(k, seed), lambda seat: F.struct(seat.alias("part"), k.alias("key")))))
+    return F.transform(_slices(seated, F.lit(ROWS * WIDTH)), lambda held: F.struct(
+        F.size(held).alias("n"), F.aggregate(held, F.lit(0).cast("long"), lambda a, k: a.bitwiseXOR(k)).alias("key")))
 
 
 def fingerprint(cells: Column) -> Column:
@@ -90,30 +114,38 @@ def _peel(left: Column, right: Column, seed: int) -> Column:
     return _let(last, lambda s: F.when(F.forall(s["cells"], lambda c: (c.n == 0) & (c.key == 0)), s["found"]))
 
 
-def _peel_blocks(left: Column, right: Column, per_block: int, seed: int) -> Column:
-    """The same from a larger table: keys are dealt to blocks of cells by their hash."""
-    blocks = F.ceil((F.size(left) + F.size(right)) / per_block).cast("int")
+def _alone(left: Column, right: Column) -> Column:
+    """The differing keys by comparing the keys themselves."""
+    return F.concat(*(F.transform(F.array_except(a, b), lambda k, n=n: F.struct(F.lit(n).alias("n"), k.alias("key")))
+                      for a, b, n in ((left, right, 1), (right, left, -1))))
 
-    def part(keys: Column, block: Column) -> Column:
-        return F.filter(keys, lambda k: F.pmod(F.xxhash64(k, F.lit(-seed)), blocks) == block)
 
-    found = F.transform(F.sequence(F.lit(0), F.greatest(blocks, F.lit(1)) - 1), lambda b: _peel(
-        sketch(part(left, b), seed), sketch(part(right, b), seed), seed))
-    return _let(found, lambda f: F.when(F.forall(f, lambda x: x.isNotNull()), F.flatten(f)))
+def _peel_blocks(left: Column, right: Column) -> Column:
+    """The differing keys from a larger table: keys are dealt to blocks of cells by their hash.
+
+    A block that can't be told is tried again with other cells, the others are not.
+    """
+    blocks = F.ceil((F.size(left) + F.size(right) + 1) / BLOCK).cast("int")
+
+    def dealt(keys: Column) -> Column:
+        return _slices(F.transform(keys, lambda k: F.struct(
+            F.pmod(F.xxhash64(k, F.lit(-1)), blocks).cast("int").alias("part"), k.alias("key"))), blocks)
+
+    def differing(pair: Column) -> Column:
+        a, b = pair["a"], pair["b"]
+        return F.coalesce(*(_peel(sketch(a, seed), sketch(b, seed), seed) for seed in range(1, TRIES + 1)), _alone(a, b))
+
+    return F.flatten(F.transform(F.arrays_zip(dealt(left).alias("a"), dealt(right).alias("b")), differing))
 
 
 def differing_keys(left: Column, right: Column, left_cells: Column, right_cells: Column) -> Column:
     """Keys that only one of two versions has, as ``(n, key)``: n is 1 for ``left`` and -1 for ``right``.
 
-    Subtracts the two sketches; the keys themselves serve to build larger
-    ones if that is not enough. Should all fail, the keys are compared.
+    Subtracts the two sketches; the keys themselves serve to build a larger
+    one if that is not enough. Keys of a block that can't be told even then
+    are compared.
     """
-    def alone(a: Column, b: Column, n: int) -> Column:
-        return F.transform(F.array_except(a, b), lambda k: F.struct(F.lit(n).alias("n"), k.alias("key")))
-
-    return F.coalesce(_peel(left_cells, right_cells, 0),
-                      *(_peel_blocks(left, right, size, seed) for seed, size in enumerate(RETRIES, 1)),
-                      F.concat(alone(left, right, 1), alone(right, left, -1)))
+    return F.coalesce(_peel(left_cells, right_cells, 0), _peel_blocks(left, right))
 
 
 def likeness(left: Column, right: Column, left_cells: Column, right_cells: Column) -> Column:
