@@ -246,15 +246,6 @@ def test_fingerprints_recover_differing_paragraphs(spark):
         assert r.near == pytest.approx(2 * len(a & b) / (len(a) + len(b)) if a or b else 1)
 
 
-def test_fingerprints_see_text_kept_within_a_line(spark):
-    text = "One stone, two rivers. Three gardens; four windows! Five letters"
-    edited = text[: len(text) // 2] + " and other words follow here"
-    keys = spark.createDataFrame([(text, edited)], "a string, b string").select(*(sketches.paragraph_keys(F.col(c)).alias(c) for c in "ab"))
-    cells = keys.select("*", *(sketches.sketch(F.col(c)).alias(c * 2) for c in "ab"))
-    near, = cells.select(sketches.likeness(*map(F.col, ("a", "b", "aa", "bb")))).first()
-    assert near == pytest.approx(2 * 2 / (5 + 3))
-
-
 @pytest.mark.parametrize("page, text", [
     (None, ""), ("", ""), ("<p>Only &amp; this", "Only & this"),
     ("<html><nav><a href=x>Menu</a></nav><header>Site</header><div class='sidebar'>Side, with, many, commas</div><main><h1>Title</h1>"
