@@ -84,6 +84,23 @@ def test_days_built_on_each_other_equal_one_pass(spark):
     assert _bag(history.replay_report_history(spark, location)) == _bag(whole)
 
 
+def test_the_state_after_each_day_is_kept_without_a_copy_for_each(spark, scratch):
+    spec, days = presets.STOCK_IN, ["2026-01-01", "2026-01-02", "2026-01-03"]
+    sheets = [_sheet(f"l/{day}/{spec.file_name}", spec, values) for day, values in zip(days, (["1", "2", "2"], ["2", "3"], ["1"]))]
+    stored = spark.createDataFrame([], spec.struct_type())
+    inputs = _inputs(spark, sheets, [spec], lambda label: stored)
+    for name, table in (("report_grid", inputs.grid), ("landed_files", inputs.landed), ("stock_in", stored)):
+        table.write.parquet(os.path.join(scratch, f"{name}.parquet"))
+    history.replay_report_history(spark, scratch, os.path.join(scratch, "out"))
+    store = TableStore(spark, os.path.join(scratch, "out", spec.target))
+    tags = store.published()
+    assert [(store.metadata(t)["day"], store.row_count(t)) for t in tags] == list(zip(days, (3, 4, 4)))
+    for tag, day in zip(tags, days):
+        assert _bag(store.read(tag)) == _bag(history.replay(inputs, day))
+    copies = [t for t in tags if any(name.endswith(".parquet") for name in os.listdir(os.path.join(store.root, f"v={t}")))]
+    assert copies == tags[-1:]
+
+
 def test_sheet_rows_that_arrive_after_their_listing_are_loaded(spark, scratch):
     location, spec = data_dir("sf0.001"), presets.STOCK_IN
     source = LoadInputs.at(spark, location, specs=[spec])
