@@ -1,6 +1,7 @@
 """Streams equal their batch jobs whatever the micro-batch boundaries."""
 
 import os
+import shutil
 
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
@@ -67,7 +68,7 @@ def test_replayed_and_redelivered_events_are_written_once(spark, scratch):
     os.makedirs(folder)
     sinks = CaptureSinks(spark, root)
     for name in ("first", "second"):  # everything is delivered again after a restart
-        os.link(src, os.path.join(folder, f"{name}.parquet"))
+        shutil.copy(src, os.path.join(folder, f"{name}.parquet"))
         run_capture(spark.readStream.schema(batch.schema).parquet(folder), sinks, os.path.join(root, "_checkpoint"))
     assert _bag(sinks.request_log()) == _bag(E.request_log(batch))
     assert _bag(sinks.response_log()) == _bag(E.response_log(batch))
