@@ -2,21 +2,26 @@
 
 Each day's load starts from the tables that the day before published, as if
 it had run on its day. The sheets of all days are cleaned and checked once,
-before the first load; a day then reads its own part.
+before the first load; a day then reads its own part. Upserts publish only the
+rows they change, so a day costs what it brings and not a copy of each table.
 """
 
 from __future__ import annotations
 
 import posixpath
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 from datetime import date, datetime, time, timezone
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from ..operators import grid as G
+from ..operators import merge as M
 from ..session import new_work_dir, written
 from ..sources import landing
+from ..spec import LoadSpec
 from .history import DAILY_LOAD_SECONDS
-from .loads import LoadInputs, load_all
+from .loads import LOADS_AT_ONCE, LoadInputs, daily_file_status, load_targets, write_report
 from .publish import TableStore
 
 BACKFILL_SCHEMA = ("export_day date, label string, mode string, status string, rows_read bigint, inserted bigint, "
@@ -41,17 +46,35 @@ def backfill(inputs: LoadInputs, root: str) -> DataFrame:
     counts the target's table after the day's load.
     """
     spark = inputs.spark
-    cleaned = written(inputs.cleaned.withColumn("day", landing.folder_date(F.col("source_file"))), "cleaned-days", "day", "label")
-    rows = []
-    for day in export_days(inputs.landed):
-        own = landing.folder_date(F.col("path")) == F.lit(day)
-        today = replace(inputs, landed=inputs.landed.filter(own))
-        today.cleaned = cleaned.filter(F.col("day") == F.lit(day)).drop("day")
-        today.validation = inputs.validation.filter(own)
-        for report in load_all(today, root, load_time(day)).collect():
-            spec = next(s for s in inputs.specs if s.label == report["label"])
-            store = TableStore(spark, posixpath.join(root, spec.target))
-            rows.append({**report.asDict(), "export_day": day, "table_rows": store.row_count() if store.current() else 0})
+    path_day = landing.folder_date(F.col("path"))
+    outcomes = written(inputs.outcomes.withColumn("day", path_day).repartitionByRange("day", "path"), "file-outcomes", "day")
+    statuses = daily_file_status(inputs, path_day)
+    source_day = landing.folder_date(F.col("source_file"))
+    clean = inputs.clean  # written before the targets share it
+
+    def typed(spec: LoadSpec) -> DataFrame:
+        # Dealt out by day, else every task would write a small file for each day.
+        rows = clean.filter(F.col("label") == spec.label).repartitionByRange(source_day, *M.ORDER)
+        return written(G.typed_rows(rows, spec).withColumn("day", source_day), "typed-days", "day")
+
+    with ThreadPoolExecutor(LOADS_AT_ONCE) as pool:
+        incoming = dict(zip([spec.label for spec in inputs.specs], pool.map(typed, inputs.specs)))
+    stores = {spec.label: TableStore(spark, posixpath.join(root, spec.target)) for spec in inputs.specs}
+    rows, reports = [], []
+    with ThreadPoolExecutor(1) as writer:  # a day's report is written while the next day loads
+        for day in export_days(inputs.landed):
+            own = F.col("day") == F.lit(day)
+            today = replace(inputs, landed=inputs.landed.filter(path_day == F.lit(day)),
+                            typed={label: df.filter(own).drop("day") for label, df in incoming.items()})
+            today.outcomes, today.statuses = outcomes.filter(own).drop("day"), statuses[day]
+            report = load_targets(today, root, load_time(day))
+            reports.append(writer.submit(write_report, today, report, root))
+            for row in report:
+                store = stores[row["label"]]
+                tag = store.current()
+                rows.append({**row, "export_day": day, "table_rows": store.row_count(tag) if tag else 0})
+    for written_report in reports:
+        written_report.result()
     columns = [part.split()[0] for part in BACKFILL_SCHEMA.split(", ")]
     return spark.createDataFrame([tuple(row[c] for c in columns) for row in rows], BACKFILL_SCHEMA)
 

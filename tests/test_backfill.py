@@ -1,6 +1,7 @@
 """Daily loads of all tables, and the lists that jobs write beside their rows."""
 
 import os
+from datetime import datetime
 
 from pyspark.sql import functions as F
 
@@ -33,6 +34,39 @@ def test_each_day_builds_on_the_one_before(spark, scratch):
     assert report[days[1], "dim_customer"]["table_rows"] == before["table_rows"] + report[days[1], "dim_customer"]["inserted"]
 
 
+def test_a_later_day_writes_only_the_rows_it_changes(spark, scratch):
+    spec = presets.STOCK_IN
+    grid, landed = [], []
+
+    def export(day, *orders):
+        path = f"l/B1/2026-01-0{day}/{spec.file_name}"
+        rows = [["title"] * spec.width] * spec.header_rows
+        rows += [["bank", *key, qty, *[None] * (spec.width - 5)] for *key, qty in orders] + [["end"] * spec.width]
+        grid.extend((path, i, cells) for i, cells in enumerate(rows, 1))
+        landed.append((path, None, datetime(2026, 1, day)))
+
+    # Keys repeat within a day and over days, and some have a null part.
+    many = [(f"o{i}", "s", "g", "1") for i in range(20)]
+    export(1, *many, ("twice", "s", "g", "1"), ("twice", "s", "g", "2"), (None, "s", "g", "1"), (None, "s", "g", "2"))
+    export(2, ("twice", "s", "g", "3"), ("twice", "s", "g", "4"), (None, "s", "g", "5"), (None, "s", "h", "6"), ("new", "s", "g", "7"))
+    export(3, ("twice", "s", "g", "8"), ("new", "s", "g", "9"), ("new", "s", "g", "10"), (None, "s", "h", "11"))
+    inputs = LoadInputs(
+        spark, spark.createDataFrame(grid, "source_file string, row_no bigint, cells array<string>"),
+        spark.createDataFrame(landed, "path string, name string, modified timestamp_ntz"),
+        lambda label: spark.createDataFrame([("b", "o1", "s", "g")], "bank_code string, order_id string, supplier_code string, good_code string")
+        .select(*[F.col(f.name) if f.name in ("bank_code", *spec.key) else F.lit(None).cast(f.dataType).alias(f.name) for f in spec.struct_type()]),
+        [spec])
+    report = [tuple(r)[4:] for r in backfill.backfill(inputs, scratch).orderBy("export_day").collect()]
+    # rows_read, inserted, updated, upserted, unapplied, table_rows
+    assert report == [(24, 23, 1, 0, 0, 24), (5, 2, 3, 0, 1, 26), (4, 0, 4, 0, 1, 26)]
+    store = TableStore(spark, os.path.join(scratch, spec.target))
+    assert _bag(store.read()) == _bag(history.replay(inputs))
+    written = [spark.read.parquet(os.path.join(scratch, spec.target, f"v={tag}")).count() for tag in store.published()]
+    assert written == [24, 4, 3]
+    assert [store.read(tag).count() for tag in store.published()] == [24, 26, 26]
+    assert store.read().filter("order_id = 'twice'").select(F.col("ordered_quantity").cast("int"), "updated_at").distinct().count() == 1
+
+
 def test_refused_files_are_listed(spark, scratch):
     location = data_dir("sf0.01")
     verdicts = LoadInputs.at(spark, location).validation
